@@ -120,6 +120,10 @@ def exact_quantiles(
     (k − 1)·p, as ``percentile`` does) or ``upper`` (the value at rank floor(k·p)).
     Returns one row per group having at least one value, with ``n_values``.
     """
+    no_groups = not group_cols
+    if no_groups:
+        df = df.withColumn("__all", F.lit(0))
+        group_cols = ["__all"]
     vals = df.select(*group_cols, value_col, *tie_cols).where(F.col(value_col).isNotNull())
     order = [F.col(value_col).asc()] + [F.col(c).asc_nulls_first() for c in tie_cols]
     ranked = with_group_position(vals, group_cols, order, "__p", "n_values", num_partitions)
@@ -147,4 +151,5 @@ def exact_quantiles(
         v_hi = F.max(F.when(F.col("__p") == hi, F.col(value_col)))
         f = F.max(frac)
         aggs.append((v_lo + (v_hi - v_lo) * f).alias(name))
-    return pick.groupBy(*group_cols).agg(*aggs)
+    out = pick.groupBy(*group_cols).agg(*aggs)
+    return out.drop("__all") if no_groups else out
