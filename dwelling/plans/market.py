@@ -459,3 +459,69 @@ def run_representative_listings(spark: SparkSession, tables_dir: str) -> DataFra
 def run_market_overview(spark: SparkSession, tables_dir: str, min_rows: int = 100) -> DataFrame:
     t = _tables(spark, tables_dir)
     return market_overview(t.listings, t.listings_all, t.price_changes, min_rows=min_rows)
+
+
+def price_quantiles_approx(listings: DataFrame, probs: tuple[float, ...] = tuple(i / 10 for i in range(1, 10)),
+                           accuracy: int = 10_000) -> DataFrame:
+    """Approximate unit-price quantiles per city (rank error at most N / ``accuracy``) and exact counts.
+
+    One sketch aggregation per city; no sort of the listings.
+    """
+    agg = listings.groupBy("city").agg(
+        F.percentile_approx("unit_price", list(probs), accuracy).alias("__v"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    qs = F.array(*[F.lit(float(p)) for p in probs])
+    return agg.select("city", F.posexplode(qs).alias("__i", "q"), "__v", "n").select(
+        "city", F.round("q", 1).alias("q"), F.col("__v")[F.col("__i")].alias("value"), "n"
+    )
+
+
+def district_median_price_approx(listings_all: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median unit price per (city, district, snapshot date) with exact counts; no group is sampled."""
+    return listings_all.groupBy("city", "district", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("unit_price", 0.5, accuracy).alias("median_price"),
+    )
+
+
+def listing_churn(listings_all: DataFrame) -> DataFrame:
+    """Per city and snapshot date: listings present, new, continuing from the previous date,
+    returning after a gap, and gone since the previous date.
+
+    Each listing's previous and next appearance come from windows over its own
+    dates; the city's previous and next dates come from a small table of dates.
+    """
+    seen = listings_all.select("city", "hhid", "snapshot_date").distinct()
+    dates = seen.select("city", "snapshot_date").distinct()
+    wd = Window.partitionBy("city").orderBy("snapshot_date")
+    dates = dates.select("city", "snapshot_date", F.lag("snapshot_date").over(wd).alias("city_prev"),
+                         F.lead("snapshot_date").over(wd).alias("city_next"))
+    wl = Window.partitionBy("city", "hhid").orderBy("snapshot_date")
+    rows = seen.select("city", "hhid", "snapshot_date", F.lag("snapshot_date").over(wl).alias("own_prev"),
+                       F.lead("snapshot_date").over(wl).alias("own_next")).join(
+        F.broadcast(dates), ["city", "snapshot_date"])
+    present = rows.groupBy("city", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count_if(F.col("own_prev").isNull()).alias("n_new"),
+        F.count_if(F.col("own_prev").isNotNull() & (F.col("own_prev") == F.col("city_prev"))).alias("n_continuing"),
+        F.count_if(F.col("own_prev").isNotNull() & (F.col("own_prev") != F.col("city_prev"))).alias("n_returning"),
+    )
+    gone = rows.where(F.col("city_next").isNotNull() & ~F.col("own_next").eqNullSafe(F.col("city_next"))).groupBy(
+        "city", F.col("city_next").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("n_gone"))
+    return present.join(gone, ["city", "snapshot_date"], "left").select(
+        "city", "snapshot_date", "n_listings", "n_new", "n_continuing", "n_returning",
+        F.coalesce("n_gone", F.lit(0)).alias("n_gone"),
+    )
+
+
+def run_price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_quantiles_approx(_tables(spark, tables_dir).listings)
+
+
+def run_district_median_price_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return district_median_price_approx(_tables(spark, tables_dir).listings_all)
+
+
+def run_listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_churn(_tables(spark, tables_dir).listings_all)
