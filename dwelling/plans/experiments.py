@@ -29,9 +29,12 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def ab_clean_events(events: DataFrame) -> DataFrame:
-    """Distinct events with normalised variant and a status: valid or the quarantine reason."""
-    ev = distinct_events(events).withColumn("__v", F.lower(utrim("variant")))
+def classify_events(events: DataFrame) -> DataFrame:
+    """Normalised variant (NULL when unknown) and a status: valid or the quarantine reason.
+
+    Row-wise, so it serves batch and streaming frames alike.
+    """
+    ev = events.withColumn("__v", F.lower(utrim("variant")))
     known = F.col("__v").isin(list(ARMS))
     status = (
         F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_variant"))
@@ -45,6 +48,11 @@ def ab_clean_events(events: DataFrame) -> DataFrame:
     )
 
 
+def ab_clean_events(events: DataFrame) -> DataFrame:
+    """Distinct events with normalised variant and a status: valid or the quarantine reason."""
+    return classify_events(distinct_events(events))
+
+
 def write_clean_events(clean: DataFrame, out_dir: str) -> None:
     """Write valid events and quarantined events (with reasons) to separate datasets."""
     clean.where(F.col("status") == "valid").write.mode("overwrite").parquet(f"{out_dir}/valid")
