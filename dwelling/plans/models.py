@@ -167,6 +167,12 @@ def metrics_row(pred: DataFrame, y: str = "y_true", p: str = "y_pred") -> DataFr
 # ---------------------------------------------------------------- quantile models
 
 
+def point_max_bins(point: PipelineModel) -> int:
+    """The bin count the point model used, which covers every categorical feature."""
+    gbt = point.stages[-1]
+    return int(gbt.getOrDefault(gbt.getParam("maxBins")))
+
+
 @dataclass
 class QuantileBooster:
     """Quantile model boosted from the point model's log prediction."""
@@ -191,7 +197,8 @@ class QuantileBooster:
 
 
 def fit_quantile_booster(scored_train: DataFrame, alpha: float, rounds: int = 3, depth: int = 4,
-                         min_rows: int = 40, accuracy: int = 10000, seed: int = 7) -> QuantileBooster:
+                         min_rows: int = 40, accuracy: int = 10000, seed: int = 7,
+                         max_bins: int = 32) -> QuantileBooster:
     """Boost a quantile model from the point model's predictions on training rows.
 
     ``scored_train`` holds ``features``, ``log_label`` and ``log_pred``.
@@ -207,7 +214,7 @@ def fit_quantile_booster(scored_train: DataFrame, alpha: float, rounds: int = 3,
         data = cur.withColumn("__g", grad)
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="__g", maxDepth=depth,
                                      minInstancesPerNode=min_rows, leafCol="__leaf", seed=seed + i,
-                                     predictionCol="__gp").fit(data)
+                                     predictionCol="__gp", maxBins=max_bins).fit(data)
         with_leaf = tree.transform(data)
         steps = with_leaf.groupBy(F.col("__leaf").alias("leaf")).agg(
             F.percentile_approx(F.col("log_label") - F.col("__f"), alpha, accuracy).alias("step")
@@ -437,8 +444,9 @@ def train_price_model(population: DataFrame, params: BoostParams, out_dir: str,
     te = fe.build_features(test, vocab, enc).checkpoint(eager=True)
     point = fit_boosted(tr, ENCODED, params)
     scored_tr = point.transform(with_log_label(_cast_numeric(tr, ENCODED)))
-    q10 = fit_quantile_booster(scored_tr, 0.1, quantile_rounds, min_rows=params.min_rows_per_leaf)
-    q90 = fit_quantile_booster(scored_tr, 0.9, quantile_rounds, min_rows=params.min_rows_per_leaf)
+    bins = point_max_bins(point)
+    q10 = fit_quantile_booster(scored_tr, 0.1, quantile_rounds, min_rows=params.min_rows_per_leaf, max_bins=bins)
+    q90 = fit_quantile_booster(scored_tr, 0.9, quantile_rounds, min_rows=params.min_rows_per_leaf, max_bins=bins)
     bundle = ModelBundle(point, q10, q90, vocab, enc, ENCODED)
     raw = bundle.score(te).join(te.select("hhid", F.col("label").alias("y_true")), "hhid")
     raw = raw.select("hhid", "y_true", F.col("p50").alias("y_pred"), "p10", "p90").checkpoint(eager=True)
@@ -560,8 +568,8 @@ def run_quantile_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, tr, te, _ = _split_features(spark, tables_dir)
     point = fit_boosted(tr, ENCODED, QUERY_PARAMS)
     scored = point.transform(with_log_label(_cast_numeric(tr, ENCODED)))
-    q10 = fit_quantile_booster(scored, 0.1)
-    q90 = fit_quantile_booster(scored, 0.9)
+    q10 = fit_quantile_booster(scored, 0.1, max_bins=point_max_bins(point))
+    q90 = fit_quantile_booster(scored, 0.9, max_bins=point_max_bins(point))
     s = point.transform(_cast_numeric(te, ENCODED))
     s = q90.transform(q10.transform(s, out="__l10"), out="__l90")
     p10, p50, p90 = clamp_quantiles(F.expm1("__l10"), F.expm1("log_pred"), F.expm1("__l90"))
