@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ def with_global_position(
     """
     n = _partitions(df, num_partitions)
     checkpoint_dir(df.sparkSession)
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    sorted_parts = df.repartitionByRange(n, *order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = sorted_parts.checkpoint(eager=True)
+    sorted_parts.unpersist()
     mono = F.monotonically_increasing_id()
     tagged = ordered.withColumn("__mono", mono).select(
         "*",

@@ -186,13 +186,15 @@ def district_typicals(listings: DataFrame, city: str = config.MODEL_CITY) -> Dat
     """Typical home per district: medians of area, year and storeys; modes of layout, renovation, floor."""
     rows = listings.where(F.col("city") == city)
     base = rows.groupBy("district").agg(F.count(F.lit(1)).alias("n"))
-    out = base
-    for col, name in (("area_sqm", "median_area"), ("build_year", "median_build_year"),
-                      ("total_floors", "median_total_floors")):
-        med = exact_quantiles(rows, ["district"], col, {name: 0.5}, tie_cols=["hhid"]).select(
-            "district", round_half_away(F.col(name), 1).alias(name)
-        )
-        out = out.join(med, "district", "left")
+    medians = {"area_sqm": "median_area", "build_year": "median_build_year", "total_floors": "median_total_floors"}
+    stack = ", ".join(f"'{name}', cast(`{col}` as double)" for col, name in medians.items())
+    long = rows.selectExpr("district", "hhid", f"stack({len(medians)}, {stack}) as (metric, value)")
+    med = exact_quantiles(long, ["district", "metric"], "value", {"m": 0.5}, tie_cols=["hhid"])
+    pivoted = med.groupBy("district").agg(*[
+        round_half_away(F.max(F.when(F.col("metric") == name, F.col("m"))), 1).alias(name)
+        for name in medians.values()
+    ])
+    out = base.join(pivoted, "district", "left")
     for col, name, default in (("rooms", "mode_rooms", None), ("halls", "mode_halls", None),
                                ("renovation", "mode_renovation", config.DEFAULT_RENOVATION),
                                ("floor_pos", "mode_floor_pos", config.DEFAULT_FLOOR_POS)):

@@ -46,3 +46,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("dwelling.work.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the shared work folder and read it back.
+
+    Cuts lineage for plans that read the same intermediate table several times, so it
+    is computed once; a lost executor then re-reads files instead of recomputing.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -1,8 +1,9 @@
 """Input tables of the service, one Parquet dataset per table in a folder.
 
 ``TableSet`` reads them lazily and derives the warehouse layers (clean rows,
-repaired history, latest state) once per set, so a job that needs several of them
-builds one plan over shared inputs.
+repaired history, latest state) once per set. The repaired history and the latest
+state are written to the shared work folder and read back, so reports that read
+them several times (counts, medians, votes) do not re-run cleaning and repair.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dwelling import config
+from dwelling.session import materialize
 
 TABLE_NAMES = (
     "snapshot_rows",
@@ -60,15 +62,16 @@ class TableSet:
 
         return repair_districts(self.clean, city=self.city, whitelist=self.whitelist)
 
-    @property
+    @cached_property
     def listings_all(self) -> DataFrame:
-        return self.repaired[0]
+        """The repaired history, written once to the shared work folder and read back."""
+        return materialize(self.repaired[0], "listings-all")
 
     @cached_property
     def listings(self) -> DataFrame:
         from dwelling.plans.warehouse import latest_listings
 
-        return latest_listings(self.listings_all)
+        return materialize(latest_listings(self.listings_all), "listings")
 
     @cached_property
     def price_changes(self) -> DataFrame:
