@@ -33,6 +33,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    Parsing raw snapshot text is CPU-heavy; a table stored as one large row group
+    would otherwise be parsed by a single task. Large inputs already have many
+    partitions and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class TableSet:
     """Lazily read input tables and derived warehouse layers of one folder."""
 
@@ -48,7 +61,7 @@ class TableSet:
 
     @cached_property
     def snapshot_rows(self) -> DataFrame:
-        return self.table("snapshot_rows")
+        return spread_thin_input(self.table("snapshot_rows"))
 
     @cached_property
     def clean(self) -> DataFrame:
