@@ -55,8 +55,8 @@ def ab_clean_events(events: DataFrame) -> DataFrame:
 
 def write_clean_events(clean: DataFrame, out_dir: str) -> None:
     """Write valid events and quarantined events (with reasons) to separate datasets."""
-    clean.where(F.col("status") == "valid").write.mode("overwrite").parquet(f"{out_dir}/valid")
-    clean.where(F.col("status") != "valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean.where(F.col("status") == "valid").write.parquet(f"{out_dir}/valid")
+    clean.where(F.col("status") != "valid").write.parquet(f"{out_dir}/quarantine")
 
 
 def ab_assign(events: DataFrame, salt: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 The shared inputs (repaired history, latest state, price changes) are computed
 once and checkpointed to the shared folder; every report is then a small plan over
 them. Each report is written as JSON lines with NaN written as null; a rerun
-replaces every report.
+publishes a new version of every report.
 """
 
 from __future__ import annotations
@@ -49,15 +49,23 @@ def report_frames(listings_all: DataFrame, listings: DataFrame, changes: DataFra
 
 
 def export_reports(spark: SparkSession, listings_all: DataFrame, out_dir: str) -> DataFrame:
-    """Write every report under ``out_dir/<report>``; returns (report, n_rows) of what was written."""
+    """Write every report as a new published version under ``out_dir``; returns (report, n_rows).
+
+    Readers resolve ``dwelling.sources.versions.version_path(spark, out_dir, report)``;
+    a rerun publishes a new version that replaces the old one for readers.
+    """
+    from dwelling.sources.versions import new_version_id, publish
+
     checkpoint_dir(spark)
+    base = f"{out_dir}/versions/{new_version_id()}"
     history = listings_all.checkpoint(eager=True)
     current = latest_listings(history).checkpoint(eager=True)
     changes = price_change(history).checkpoint(eager=True)
     counts = []
     for name, frame in report_frames(history, current, changes).items():
-        nan_to_null(frame).coalesce(1).write.mode("overwrite").json(f"{out_dir}/{name}")
-        counts.append((name, spark.read.json(f"{out_dir}/{name}").count()))
+        nan_to_null(frame).coalesce(1).write.json(f"{base}/{name}")
+        counts.append((name, spark.read.json(f"{base}/{name}").count()))
+    publish(spark, out_dir, base.rsplit("/", 1)[1])
     return spark.createDataFrame(counts, "report string, n_rows bigint")
 
 

@@ -309,13 +309,13 @@ class ModelBundle:
         return predict_quantiles(s, self.q_lo_adj, self.q_hi_adj, key)
 
     def save(self, path: str) -> None:
-        self.point.write().overwrite().save(f"{path}/point")
+        self.point.write().save(f"{path}/point")
         for name, qb in (("q10", self.q10), ("q90", self.q90)):
             for i, (tree, leaves) in enumerate(zip(qb.trees, qb.leaf_values)):
-                tree.write().overwrite().save(f"{path}/{name}/tree_{i}")
-                leaves.write.mode("overwrite").parquet(f"{path}/{name}/leaves_{i}")
-        self.vocab.write.mode("overwrite").parquet(f"{path}/vocab")
-        self.encodings.write.mode("overwrite").parquet(f"{path}/encodings")
+                tree.write().save(f"{path}/{name}/tree_{i}")
+                leaves.write.parquet(f"{path}/{name}/leaves_{i}")
+        self.vocab.write.parquet(f"{path}/vocab")
+        self.encodings.write.parquet(f"{path}/encodings")
         meta = dict(self.meta)
         meta.update({
             "numeric": self.feature_set.numeric, "categorical": self.feature_set.categorical,
@@ -324,7 +324,7 @@ class ModelBundle:
             "q90": {"alpha": self.q90.alpha, "init": self.q90.init, "rounds": len(self.q90.trees)},
         })
         spark = self.vocab.sparkSession
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(
             f"{path}/meta.json")
 
     @classmethod

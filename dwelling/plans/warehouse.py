@@ -155,8 +155,9 @@ WAREHOUSE_TABLES = ("listings_raw", "listings_all", "snapshots_meta", "listings"
 
 def warehouse_path(spark: SparkSession, out_dir: str, table: str) -> str:
     """Folder of ``table`` in the current version of a warehouse written by ``build_warehouse``."""
-    version = spark.read.text(f"{out_dir}/CURRENT").first()[0].strip()
-    return f"{out_dir}/versions/{version}/{table}"
+    from dwelling.sources.versions import version_path
+
+    return version_path(spark, out_dir, table)
 
 
 def read_warehouse(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -169,13 +170,12 @@ def build_warehouse(spark: SparkSession, rows: DataFrame, out_dir: str,
     """Full refresh of the four warehouse tables; returns one row per table with its row count.
 
     File names are checked before anything is written. Tables go to a new version
-    folder, and the ``CURRENT`` marker is switched only after all four are written,
-    so readers see either the old or the new warehouse, never a mix. The repaired
-    history is written once and read back for the latest state.
+    folder, which is published only after all four are written, so readers see
+    either the old or the new warehouse, never a mix; nothing earlier is deleted.
+    The repaired history is written once and read back for the latest state.
     """
-    import uuid
-
     from dwelling.plans.cleaning import clean_snapshots, file_date, snapshot_audit, with_file_meta
+    from dwelling.sources.versions import new_version_id, publish
 
     files = rows.select("source_file").distinct()
     bad = files.where(file_date("source_file").isNull()).limit(5).collect()
@@ -183,15 +183,15 @@ def build_warehouse(spark: SparkSession, rows: DataFrame, out_dir: str,
         raise ValueError(f"snapshot file names without a date: {[r[0] for r in bad]}")
     if rows.limit(1).count() == 0:
         raise ValueError("no snapshot rows to load")
-    version = uuid.uuid4().hex
+    version = new_version_id()
     base = f"{out_dir}/versions/{version}"
-    with_file_meta(rows).write.mode("overwrite").partitionBy("city", "snapshot_date").parquet(f"{base}/listings_raw")
+    with_file_meta(rows).write.partitionBy("city", "snapshot_date").parquet(f"{base}/listings_raw")
     listings_all, _ = repair_districts(clean_snapshots(rows), city, whitelist)
-    listings_all.write.mode("overwrite").partitionBy("city", "snapshot_date").parquet(f"{base}/listings_all")
+    listings_all.write.partitionBy("city", "snapshot_date").parquet(f"{base}/listings_all")
     history = spark.read.parquet(f"{base}/listings_all")
-    snapshot_audit(rows).write.mode("overwrite").parquet(f"{base}/snapshots_meta")
-    latest_listings(history).write.mode("overwrite").partitionBy("city").parquet(f"{base}/listings")
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/CURRENT")
+    snapshot_audit(rows).write.parquet(f"{base}/snapshots_meta")
+    latest_listings(history).write.partitionBy("city").parquet(f"{base}/listings")
+    publish(spark, out_dir, version)
     counts = [(t, spark.read.parquet(f"{base}/{t}").count()) for t in WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 

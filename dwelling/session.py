@@ -56,5 +56,5 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -9,9 +9,9 @@ HOLDOUT_SCHEMA = "hhid bigint, y_true double, y_pred double, p10 double, p90 dou
 
 
 def write_holdout(pred: DataFrame, path: str) -> None:
-    """Write ``hhid, y_true, y_pred, p10, p90`` as Parquet, replacing an earlier table at ``path``."""
+    """Write ``hhid, y_true, y_pred, p10, p90`` as Parquet to a new folder ``path``."""
     cols = [F.col(c.split()[0]).cast(c.split()[1]) for c in HOLDOUT_SCHEMA.split(", ")]
-    pred.select(*cols).write.mode("overwrite").parquet(path)
+    pred.select(*cols).write.parquet(path)
 
 
 def read_holdout(spark: SparkSession, path: str) -> DataFrame:

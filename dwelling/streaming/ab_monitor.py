@@ -3,7 +3,7 @@
 Replayed events are dropped by a streaming deduplication on ``event_id`` whose
 state holds every id seen (no watermark, so late events still count; on a cluster
 use the RocksDB state store provider to keep that state on disk). Counts are a
-stateful aggregation in complete mode; each micro-batch rewrites the result table.
+stateful aggregation in complete mode; each micro-batch writes the full result as a new attempt.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwelling.plans.experiments import classify_events
+from dwelling.sources.versions import BatchOutput
 from dwelling.streaming.common import AB_EVENT_SCHEMA, read_folder, run_to_end
 
 
@@ -23,8 +24,10 @@ def stream_ab_monitor(spark: SparkSession, landing: str, out_dir: str, checkpoin
         F.count(F.lit(1)).alias("n_events"), F.sum("converted").cast("bigint").alias("conversions")
     )
 
+    out = BatchOutput(spark, out_dir)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("rate", F.col("conversions") / F.col("n_events")).write.mode("overwrite").parquet(out_dir)
+        out.write(batch.withColumn("rate", F.col("conversions") / F.col("n_events")), batch_id)
 
     run_to_end(counts, write_batch, checkpoint, output_mode="complete")
-    return spark.read.parquet(out_dir)
+    return out.read_latest()

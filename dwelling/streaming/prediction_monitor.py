@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dwelling.functions.numeric import round_half_away
 from dwelling.sources.prediction_log import LOG_SCHEMA
+from dwelling.sources.versions import BatchOutput
 from dwelling.streaming.common import read_folder, run_to_end
 
 
@@ -28,12 +29,14 @@ def stream_prediction_monitor(spark: SparkSession, landing: str, out_dir: str, c
         )
     )
 
+    out = BatchOutput(spark, out_dir)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        out.write(batch.select(
             "day", "n",
             round_half_away(F.try_divide(F.col("__p50_sum"), F.col("__p50_n")), 0).alias("avg_p50"),
             round_half_away(F.try_divide(F.col("__w_sum"), F.col("__w_n")), 1).alias("avg_width"),
-        ).write.mode("overwrite").parquet(out_dir)
+        ), batch_id)
 
     run_to_end(daily, write_batch, checkpoint, output_mode="complete")
-    return spark.read.parquet(out_dir)
+    return out.read_latest()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwelling.plans.cleaning import clean_snapshots
+from dwelling.sources.versions import BatchOutput
 from dwelling.streaming.common import RAW_SNAPSHOT_SCHEMA, read_folder, run_to_end
 
 
@@ -18,8 +19,10 @@ def stream_clean_snapshots(spark: SparkSession, landing: str, out_dir: str, chec
     """Clean every snapshot file in ``landing`` once; returns all clean rows written so far."""
     src = read_folder(spark, landing, RAW_SNAPSHOT_SCHEMA, files_per_batch)
 
+    out = BatchOutput(spark, out_dir)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        clean_snapshots(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        out.write(clean_snapshots(batch), batch_id)
 
     run_to_end(src, write_batch, checkpoint)
-    return spark.read.parquet(out_dir).drop("batch")
+    return out.read_all()

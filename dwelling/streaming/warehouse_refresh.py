@@ -12,13 +12,12 @@ latest row, history dates and counts.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dwelling import config
 from dwelling.plans.cleaning import clean_snapshots, with_file_meta
 from dwelling.plans.warehouse import latest_listings, repair_districts
+from dwelling.sources.versions import BatchOutput, new_version_id, publish, version_path
 from dwelling.streaming.common import RAW_SNAPSHOT_SCHEMA, read_folder, run_to_end
 
 
@@ -35,31 +34,29 @@ class IncrementalWarehouse:
     def ingest(self, landing: str, files_per_batch: int | None = None) -> None:
         """Append every new file of ``landing``; already processed files are skipped."""
         src = read_folder(self.spark, landing, RAW_SNAPSHOT_SCHEMA, files_per_batch)
-        root = self.root
+        raw, clean, done = (BatchOutput(self.spark, f"{self.root}/{n}")
+                            for n in ("listings_raw", "clean", "processed_files"))
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            with_file_meta(batch).write.mode("overwrite").parquet(f"{root}/listings_raw/batch={batch_id}")
-            clean_snapshots(batch).write.mode("overwrite").parquet(f"{root}/clean/batch={batch_id}")
-            batch.select("source_file").distinct().write.mode("overwrite").parquet(
-                f"{root}/processed_files/batch={batch_id}")
+            raw.write(with_file_meta(batch), batch_id)
+            clean.write(clean_snapshots(batch), batch_id)
+            done.write(batch.select("source_file").distinct(), batch_id)
 
-        run_to_end(src, write_batch, f"{root}/_checkpoint")
+        run_to_end(src, write_batch, f"{self.root}/_checkpoint")
 
     def publish(self) -> DataFrame:
         """Re-derive repaired history and latest state and publish them as a new version."""
-        clean = self.spark.read.parquet(f"{self.root}/clean").drop("batch")
+        clean = BatchOutput(self.spark, f"{self.root}/clean").read_all()
         history, _ = repair_districts(clean, self.city, self.whitelist)
-        version = uuid.uuid4().hex
-        history.write.mode("overwrite").parquet(f"{self.root}/versions/{version}/listings_all")
+        version = new_version_id()
+        history.write.parquet(f"{self.root}/versions/{version}/listings_all")
         stored = self.spark.read.parquet(f"{self.root}/versions/{version}/listings_all")
-        latest_listings(stored).write.mode("overwrite").parquet(f"{self.root}/versions/{version}/listings")
-        self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/CURRENT")
+        latest_listings(stored).write.parquet(f"{self.root}/versions/{version}/listings")
+        publish(self.spark, self.root, version)
         return self.listings()
 
     def listings(self) -> DataFrame:
-        version = self.spark.read.text(f"{self.root}/CURRENT").first()[0].strip()
-        return self.spark.read.parquet(f"{self.root}/versions/{version}/listings")
+        return self.spark.read.parquet(version_path(self.spark, self.root, "listings"))
 
     def processed_files(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/processed_files").drop("batch")
+        return BatchOutput(self.spark, f"{self.root}/processed_files").read_all()
