@@ -44,7 +44,7 @@ LEAVES_TO_DEPTH = {31: 5, 63: 6, 127: 7}
 
 @dataclass
 class BoostParams:
-    """Boosting settings; defaults follow the reference run, scaled down in trees."""
+    """Boosting settings; the defaults are the full production settings (600 trees)."""
 
     num_leaves: int = 127
     learning_rate: float = 0.05
