@@ -62,3 +62,10 @@ def test_nearest_by_value_matches_brute_force(spark):
     a = got.select("request_id", "rk", "hhid")
     b = brute.select("request_id", F.col("rk").cast("int"), "hhid")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_checkpoint_folder_stays_the_same(spark):
+    from dwelling.session import checkpoint_dir
+
+    assert len({checkpoint_dir(spark) for _ in range(5)}) == 1
+    assert spark.sparkContext.getCheckpointDir() is not None
