@@ -1,7 +1,7 @@
 """Language-model scores by context-tree weighting over bytes.
 
 The model predicts each byte of a text as eight binary choices. For every choice and
-every context length from none to three bytes it keeps a Krichevsky-Trofimov estimate
+every context length from none to five bytes it keeps a Krichevsky-Trofimov estimate
 from the training texts, and mixes all lengths by how well each has coded the corpus.
 A text's score is the log10 probability of its bytes and its end.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from dwelling.llm.batches import extended, slices, utf8
 from dwelling.session import materialize
 
-DEPTH = 3
+DEPTH = 5
 _EDGE = 255  # no UTF-8 text holds this byte; it stands before the start and for the end
 _STEP = 2 << 20  # positions that a task works on at once
 _WORDS = 300_000  # word counts that a task gathers before it sends them on
@@ -45,7 +45,7 @@ def _stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _codes(stream: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(position, codes, which count) for runs of positions.
 
-    A code holds the three bytes before a position and its own. Only the first edge mark
+    A code holds the bytes before a position and its own. Only the first edge mark
     after a text is predicted; the others just set off the next one.
     """
     counts = np.ones(len(stream), bool)
@@ -53,9 +53,10 @@ def _codes(stream: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.nda
         counts[np.append(starts[1:], len(stream)) - k] = False
     for at in range(DEPTH, len(stream), _STEP):
         end = min(at + _STEP, len(stream))
-        codes = np.zeros(end - at, np.uint32)
+        codes = np.zeros(end - at, np.int64)
         for k in range(DEPTH, -1, -1):
-            codes = codes << np.uint32(8) | stream[at - k:end - k]
+            codes <<= 8
+            codes |= stream[at - k:end - k]
         yield at, codes, counts[at:end]
 
 
@@ -78,7 +79,7 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return pa.RecordBatch.from_arrays([kept, pa.nulls(len(words), pa.int64()), pa.array(words.values(), pa.int64())], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, codes, counts = Counter(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        words, codes, counts = Counter(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in slices(batches):
             texts = [x.lower() for x in utf8(batch.column(0))]
             words[END] += len(texts)
@@ -93,7 +94,7 @@ def count_corpus(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 codes, counts = _summed(np.concatenate([codes, found[first]]),
                                         np.concatenate([counts, np.diff(np.append(first, len(found)))]))
         yield words_out(words)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(codes), pa.binary()), pa.array(codes.astype(np.int64)), pa.array(counts)], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(codes), pa.binary()), pa.array(codes), pa.array(counts)], names)
 
     rows = docs.select(docs[f"`{text_col}`"]).mapInArrow(count, "word binary, code long, n long")
     return rows.groupBy("word", "code").agg(F.sum("n").alias("n"))
@@ -116,16 +117,17 @@ class ContextTree:
 
     def __init__(self, depth: np.ndarray, code: np.ndarray, n: np.ndarray):
         """Counts ``n`` by context length and code (context bytes, then the next byte)."""
-        keys, row = np.unique(depth.astype(np.int64) << 32 | code >> 8, return_inverse=True)
+        keys, row = np.unique(depth << 48 | code >> 8, return_inverse=True)
         if not len(keys) or keys[0] != 0:
             keys, row = np.append(0, keys), row + 1
-        self.depths, self.contexts = keys >> 32, keys & 0xFFFFFFFF
+        self.depths, self.contexts = keys >> 48, keys & (1 << 48) - 1
         counts = np.zeros((len(keys), 257))
         np.add.at(counts, (row, (code & 255) + 1), n)
         parent = np.zeros(len(keys), np.int64)
         for d in range(1, DEPTH + 1):
             here = self.depths == d
-            parent[here] = np.searchsorted(keys, d - 1 << 32 | self.contexts[here] & (1 << 8 * (d - 1)) - 1)
+            parent[here] = np.searchsorted(keys, d - 1 << 48 | self.contexts[here] & (1 << 8 * (d - 1)) - 1)
+        self.parent = parent
         self.log10p = self._mixed(np.cumsum(counts, axis=1), parent)
 
     def _mixed(self, upto: np.ndarray, parent: np.ndarray) -> np.ndarray:
@@ -159,21 +161,23 @@ class ContextTree:
                 logs[:, middle:high] += np.log10(mixed)[:, None]
         return logs
 
-    def rows(self) -> np.ndarray:
-        """For every three bytes, the row of their longest kept ending."""
-        found = np.zeros(1, np.int32)
-        for d in range(1, DEPTH + 1):
-            found = np.tile(found, 256)
-            here = np.flatnonzero(self.depths == d)
-            found[self.contexts[here]] = here
-        return found
+    def longer(self) -> np.ndarray:
+        """For every row and byte, the row whose context has that byte in front; 0 if none is kept."""
+        found = np.zeros((len(self.depths), 256), np.int32)
+        inner = np.flatnonzero(self.depths > 0)
+        found[self.parent[inner], self.contexts[inner] >> 8 * (self.depths[inner] - 1)] = inner
+        return found.ravel()
 
-    def scores(self, texts: list[bytes], rows: np.ndarray) -> np.ndarray:
+    def scores(self, texts: list[bytes], longer: np.ndarray) -> np.ndarray:
         """log10 probability of each text and its end."""
         stream, starts = _stream(texts)
         total, flat = np.zeros(len(texts)), self.log10p.ravel()
         for at, codes, real in _codes(stream, starts):
-            logs = flat[rows[codes >> np.uint32(8)].astype(np.int64) * 256 + (codes & np.uint32(255))] * real
+            row = longer[codes >> 8 & 255]
+            for k in range(2, DEPTH + 1):
+                further = longer[row * 256 + (codes >> 8 * k & 255)]
+                row = np.where(self.depths[further] == k, further, row)
+            logs = flat[row * 256 + (codes & 255)] * real
             first = np.searchsorted(starts, at, "right") - 1
             inner = starts[first + 1:np.searchsorted(starts, at + len(codes))] - at
             sums = np.add.reduceat(logs.astype(np.float64), np.append(0, inner))
@@ -181,7 +185,7 @@ class ContextTree:
         return total
 
 
-def fit_context_tree(counts: DataFrame, max_contexts: int = 16384) -> ContextTree:
+def fit_context_tree(counts: DataFrame, max_contexts: int = 32768) -> ContextTree:
     """The model from ``count_corpus``; keeps at most ``max_contexts`` contexts of each length."""
     codes = counts.where("code is not null")
     total = codes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -198,7 +202,7 @@ def fit_context_tree(counts: DataFrame, max_contexts: int = 16384) -> ContextTre
 
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                    max_contexts: int = 16384, max_frequent_words: int = 1 << 19) -> DataFrame:
+                    max_contexts: int = 32768, max_frequent_words: int = 1 << 19) -> DataFrame:
     """Score every text by models learnt from the rows where ``training`` is true.
 
     Returns one row per input row: the id, ``n_tokens`` (words and one end), ``n_known`` (of these, seen in
@@ -218,7 +222,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, tree = shared.value
-        table = tree.rows()
+        table = tree.longer()
         for batch in slices(batches):
             texts = [x.lower() for x in utf8(batch.column(1))]
             n_tokens, n_known, base, rare = [], [], [], []
