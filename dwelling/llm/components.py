@@ -19,9 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
 
+    def finished(pairs: DataFrame) -> bool:
+        """Whether every node hangs directly under one that hangs nowhere."""
+        inner = pairs.join(pairs.select(F.col("a").alias("b")), "b", "left_semi")
+        several = pairs.groupBy("a").count().where("count > 1")
+        return inner.isEmpty() and several.isEmpty()
+
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    before = None
-    while True:
+    while not finished(links):
         both = links.union(links.select("b", "a"))
         large = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = materialize(large.where("a > b").distinct(), "links")
@@ -29,9 +34,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = (large.join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(lows.select("a", F.col("low").alias("b"))))
         links = materialize(small.where("a > b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return links.groupBy("a").agg(F.min("b").alias("component")).select(F.col("a").alias("node"), "component").union(
-        links.select("b", "b").distinct())
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
