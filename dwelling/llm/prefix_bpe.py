@@ -13,6 +13,7 @@ import base64
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -42,12 +43,20 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        ends: dict[bytes, set[int]] = {}
-        for token in ranks:
-            ends.setdefault(token[-2:], set()).add(len(token))
-        self._lengths = {end: sorted(found - {1}, reverse=True) for end, found in ends.items()}
+        # The tokens read backwards, as a tree: (node * 256 + byte) leads to the next node.
+        self._back: dict[int, int] = {}
+        self._ends: list[int] = [-1]  # the token that a node stands for, or -1
+        for token, rank in ranks.items():
+            node = 0
+            for byte in reversed(token):
+                below = self._back.setdefault(node << 8 | byte, len(self._ends))
+                if below == len(self._ends):
+                    self._ends.append(-1)
+                node = below
+            self._ends[node] = rank
         self._edges: dict[int, tuple[list, list] | None] = {}
-        self._follows: dict[tuple[int, int], bool] = {}
+        self._sizes = {rank: len(token) for token, rank in ranks.items()}
+        self._follows: dict[int, bool] = {}
 
     def _grown(self, token: int) -> tuple[list, list] | None:
         """How the first and the last part of a token grow while its bytes are merged.
@@ -78,7 +87,7 @@ class PrefixEncoder:
         It can't if, at some time while both are merged from their bytes, the parts at
         the border merge with each other before either is taken up on its own side.
         """
-        known = self._follows.get((left, right))
+        known = self._follows.get(left << 32 | right)
         if known is None:
             known = self._grown(right) is not None
             if known and left >= 0:
@@ -95,23 +104,31 @@ class PrefixEncoder:
                         j += 1
             if len(self._follows) >= 1_000_000:
                 self._follows.clear()
-            self._follows[left, right] = known
+            self._follows[left << 32 | right] = known
         return known
 
     def extend(self, data: bytes, last: list[int]) -> list[int]:
         """Fill the table of last tokens from ``len(last)`` up to the end of ``data``, in place."""
-        rank, follows = self.ranks.get, self._follows.get
-        for end in range(len(last) + 1, len(data) + 1):
-            for length in (*self._lengths.get(data[max(0, end - 2):end], ()), 1):
-                if length > end or (token := rank(data[end - length:end])) is None:
-                    continue
-                before = last[end - length - 1] if end > length else -1
-                known = follows((before, token))
+        back, ends, size, follows = self._back.get, self._ends, self._sizes, self._follows.get
+        table = [-1, *last]  # by length of the prefix
+        for end in range(len(table), len(data) + 1):
+            node, at, found = 0, end, []
+            while at:
+                at -= 1
+                node = back(node << 8 | data[at])
+                if node is None:
+                    break
+                if ends[node] >= 0:
+                    found.append(ends[node])
+            for token in reversed(found):  # the longest is most often the one
+                before = table[end - size[token]]
+                known = follows(before << 32 | token)
                 if known or known is None and self.may_follow(before, token):
-                    last.append(token)
+                    table.append(token)
                     break
             else:
                 raise ValueError("the vocabulary lacks a single byte")
+        last[:] = table[1:]
         return last
 
     def tokens(self, last: list[int]) -> list[int]:
@@ -146,26 +163,29 @@ class TextEncoder(dict):
         self.split = regex.compile(pattern).findall
         self.runs = re.compile(f"[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]?[^{_SPACE}]+").findall
 
-    def _piece(self, piece: str) -> bytes:
-        packed = self.pieces.get(piece)
-        if packed is None:
-            ids = self.prefixes.encode(piece.encode())
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-            if len(piece) <= 64:
-                self.pieces[piece] = packed
-        return packed
-
-    def __missing__(self, run: str) -> bytes:
-        packed = b"".join(map(self._piece, self.split(run)))
-        if len(run) <= 64:
-            self[run] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode pieces in order; each goes on from the table of what it shares with the one before."""
+        before, last = b"", []
+        for piece in sorted(pieces):
+            shared = 0
+            for x, y in zip(before, piece):
+                if x != y:
+                    break
+                shared += 1
+            before, last = piece, self.prefixes.extend(piece, last[:shared])
+            ids = self.prefixes.tokens(last)
+            self.pieces[piece.decode()] = struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         for kept in (self, self.pieces):
             if len(kept) > _KEPT:
                 kept.clear()
-        return b"".join(map(self.__getitem__, self.runs(text)))
+        cut = [self.runs(text) for text in texts]
+        new = {run: self.split(run) for run in set(chain.from_iterable(cut)).difference(self)}
+        self._learn([piece.encode() for piece in set(chain.from_iterable(new.values())).difference(self.pieces)])
+        for run, pieces in new.items():
+            self[run] = b"".join(map(self.pieces.__getitem__, pieces))
+        return [b"".join(map(self.__getitem__, runs)) for runs in cut]
 
 
 _encoders: dict[tuple[int, str], TextEncoder] = {}
@@ -188,8 +208,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
         encoder = _encoders.get(key)
         if encoder is None or encoder.prefixes.ranks != shared.value:
             encoder = _encoders[key] = TextEncoder(shared.value, pattern)
-        for batch in slices(batches):
-            ids = [encoder.encode(x) if x else b"" for x in batch.column(len(kept)).to_pylist()]
+        for batch in slices(batches, 4 << 20):
+            ids = encoder.encode([x or "" for x in batch.column(len(kept)).to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.binary())], [*kept, ids_col])
 
     source = docs.select(*[docs[f"`{c}`"] for c in kept], docs[f"`{text_col}`"])
