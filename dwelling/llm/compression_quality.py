@@ -78,10 +78,13 @@ def fit_compression_model(labelled: DataFrame, text_col: str = "text", label_col
     """
     rows = labelled.select(labelled[f"`{text_col}`"].alias("text"), labelled[f"`{label_col}`"].cast("int").alias("label"))
     rows = rows.where(F.octet_length("text").between(1, max_bytes))
+    digest = F.xxhash64(F.lit(seed), "text").alias("digest")
     texts = {}
     for label in (1, 0):
-        sample = rows.where(F.col("label") == label).orderBy(F.xxhash64(F.lit(seed), "text"), "text").limit(per_label)
-        texts[label] = [x.text.encode() for x in sample.select("text").collect()]
+        # Only digests are sorted; each task would otherwise send that many texts to be merged.
+        digests = rows.where(F.col("label") == label).select(digest).distinct().orderBy("digest").limit(per_label)
+        sample = rows.where(F.col("label") == label).withColumn("digest", digest).join(F.broadcast(digests), "digest")
+        texts[label] = [x.text.encode() for x in sample.dropDuplicates(["digest"]).orderBy("digest").collect()]
     parts = {label: (found[::3], [x for k, x in enumerate(found) if k % 3] or found) for label, found in texts.items()}
     model = CompressionModel(*(_dictionary(parts[label][0], dictionary_bytes) for label in (1, 0)))
     y = np.repeat([1.0, 0.0], [len(parts[1][1]), len(parts[0][1])])

@@ -24,8 +24,10 @@ from dwelling.llm import (
     source_mixing,
     warc,
 )
+from dwelling.session import materialize
 from dwelling.sources.tables import read_table
 
+LABELLED = 1500  # documents of each quality label that the quality model learns from
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -86,10 +88,12 @@ def tokenize_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, sf_dir: str, docs: DataFrame) -> compression_quality.CompressionModel:
-    """The quality model learnt from two thirds of the labelled documents."""
-    labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1).where("quality in (0, 1)")
-    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return compression_quality.fit_compression_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    """The quality model, learnt from up to ``LABELLED`` documents of each label out of two thirds of the labelled ones."""
+    labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    drawn = [labels.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED) for label in (1, 0)]
+    drawn = F.broadcast(drawn[0].union(drawn[1]))  # at most twice LABELLED rows
+    texts = materialize(docs.select("doc_id", "text").join(drawn, "doc_id"), "labelled-texts")
+    return compression_quality.fit_compression_model(texts, per_label=LABELLED)
 
 
 def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
