@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from dwelling import config
 from dwelling.functions.text import ascii_digits, col_of, finite_or_null, number_or_null, utrim
 
-# label, optional opening bracket, optional 共, storeys, 层, optional closing bracket.
-LEVEL_PATTERN = r"^([^(（]*?)[(（]?(?:共)?([0-9]+)层[)）]?$"
+# The storeys that end a floor text, as in 低楼层(共6层).
+STOREYS = r"[0-9]+层[)）]?$"
 # A year from 1800 to 2029, the first found.
 YEAR_PATTERN = r"(1[89][0-9]{2}|20[0-2][0-9])"
 
@@ -52,6 +52,14 @@ def district_of(trimmed: Column | str) -> Column:
     return F.when(out != "", out)
 
 
+def without_end(text: Column, *endings: str) -> Column:
+    """``text`` without the one of ``endings`` (single characters) that it ends with, if any."""
+    ends = text.endswith(endings[0])
+    for other in endings[1:]:
+        ends = ends | text.endswith(other)
+    return F.when(ends, F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+
+
 def renovation_of(trimmed: Column | str) -> Column:
     """精装, 简装 or 毛坯; anything else, NULL included, is 其他."""
     t = col_of(trimmed)
@@ -79,22 +87,24 @@ def with_parsed_fields(df: DataFrame, prefix: str = "__") -> DataFrame:
         "*",
         _int_or_null(F.regexp_extract(f"{p}ht", r"([0-9]+)室", 1)).alias(f"{p}rooms"),
         _int_or_null(F.regexp_extract(f"{p}ht", r"([0-9]+)厅", 1)).alias(f"{p}halls"),
-        lv.rlike(LEVEL_PATTERN).alias(f"{p}lv_ok"),
-        utrim(F.regexp_extract(lv, LEVEL_PATTERN, 1)).alias(f"{p}lv_label"),
-        _int_or_null(F.regexp_extract(lv, LEVEL_PATTERN, 2)).alias(f"{p}lv_total"),
+        F.regexp_extract(lv, STOREYS, 0).alias(f"{p}lv_storeys"),
         _int_or_null(F.regexp_extract(lv, r"([0-9]+)", 1)).alias(f"{p}lv_digits"),
         F.regexp_replace(f"{p}dr", "[^东南西北]", "").alias(f"{p}dr_kept"),
     )
     rooms = F.col(f"{p}rooms")
-    ok = F.col(f"{p}lv_ok")
-    label = F.col(f"{p}lv_label")
+    storeys = F.col(f"{p}lv_storeys")
+    before = F.substring(lv, F.lit(1), F.length(lv) - F.length(storeys))
+    pieces = pieces.withColumn(f"{p}lv_before", without_end(without_end(before, "共"), "(", "（"))
+    label = utrim(f"{p}lv_before")
+    bracket_left = F.col(f"{p}lv_before").contains("(") | F.col(f"{p}lv_before").contains("（")
+    ok = (storeys != "") & ~bracket_left
     floor_pos = (
         F.when(ok, F.when(label.isin(known), label).otherwise(F.lit(config.UNKNOWN)))
         .when(lv.isin(known), lv)
         .otherwise(F.lit(config.UNKNOWN))
     )
     total_floors = (
-        F.when(ok, F.col(f"{p}lv_total"))
+        F.when(ok, _int_or_null(F.regexp_extract(storeys, "[0-9]+", 0)))
         .when(lv.isin(known), F.lit(None).cast("int"))
         .otherwise(F.col(f"{p}lv_digits"))
     )

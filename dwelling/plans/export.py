@@ -63,7 +63,7 @@ def export_reports(spark: SparkSession, listings_all: DataFrame, out_dir: str) -
     changes = price_change(history).checkpoint(eager=True)
     counts = []
     for name, frame in report_frames(history, current, changes).items():
-        nan_to_null(frame).coalesce(1).write.json(f"{base}/{name}")
+        nan_to_null(frame).coalesce(1).write.option("ignoreNullFields", "false").json(f"{base}/{name}")
         counts.append((name, spark.read.json(f"{base}/{name}").count()))
     publish(spark, out_dir, base.rsplit("/", 1)[1])
     return spark.createDataFrame(counts, "report string, n_rows bigint")

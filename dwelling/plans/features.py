@@ -187,7 +187,7 @@ def base_features(df: DataFrame, reference_year: int = config.REFERENCE_YEAR) ->
     """Derived numeric features: halls per room, building age and its missing flag."""
     return df.withColumns({
         "halls_per_room": F.col("halls") / F.greatest(F.col("rooms"), F.lit(1)),
-        "building_age": (F.lit(reference_year) - F.col("build_year")).cast("int"),
+        "building_age": F.lit(reference_year) - F.col("build_year"),
         "age_missing": F.col("build_year").isNull().cast("int"),
     })
 

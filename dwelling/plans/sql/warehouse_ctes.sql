@@ -24,8 +24,10 @@ trimmed AS (
 ),
 parsed AS (
     SELECT *,
-        regexp_full_match(lv, '([^(（]*?)[(（]?(?:共)?([0-9]+)层[)）]?') AS lv_ok,
-        regexp_replace(regexp_extract(lv, '^([^(（]*?)[(（]?(?:共)?([0-9]+)层[)）]?$', 1), '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS lv_label,
+        regexp_extract(lv, '[0-9]+层[)）]?$') AS lv_storeys,
+        regexp_replace(regexp_replace(left(lv, length(lv) - length(lv_storeys)), '共$', ''), '[(（]$', '') AS lv_before,
+        lv_storeys <> '' AND NOT regexp_matches(lv_before, '[(（]') AS lv_ok,
+        regexp_replace(lv_before, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS lv_label,
         CASE WHEN regexp_extract(ht, '([0-9]+)室', 1) <> '' THEN TRY_CAST(regexp_extract(ht, '([0-9]+)室', 1) AS INTEGER) END AS rooms_p,
         CASE WHEN ends_with(ar, '新区') AND length(ar) > 2 THEN left(ar, length(ar) - 2)
              WHEN ends_with(ar, '区') AND length(ar) > 1 THEN left(ar, length(ar) - 1)
@@ -56,7 +58,7 @@ all_typed AS (
         CASE WHEN lv_ok THEN (CASE WHEN lv_label IN ('地下室','底层','低楼层','中楼层','高楼层','顶层') THEN lv_label ELSE '未知' END)
              WHEN lv IN ('地下室','底层','低楼层','中楼层','高楼层','顶层') THEN lv
              ELSE '未知' END AS floor_pos,
-        CASE WHEN lv_ok THEN TRY_CAST(regexp_extract(lv, '^([^(（]*?)[(（]?(?:共)?([0-9]+)层[)）]?$', 2) AS INTEGER)
+        CASE WHEN lv_ok THEN TRY_CAST(regexp_extract(lv_storeys, '[0-9]+') AS INTEGER)
              WHEN lv IN ('地下室','底层','低楼层','中楼层','高楼层','顶层') THEN NULL
              ELSE TRY_CAST(nullif(regexp_extract(lv, '([0-9]+)', 1), '') AS INTEGER) END AS total_floors,
         CASE WHEN contains(dr, '南') THEN 1 ELSE 0 END AS dir_south,

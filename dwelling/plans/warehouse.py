@@ -139,7 +139,10 @@ def _tables(spark: SparkSession, tables_dir: str):
 
 
 def run_repair_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _tables(spark, tables_dir).repaired[1]
+    """Write the repaired history as ``listings_all`` and return the repair counts."""
+    tables = _tables(spark, tables_dir)
+    tables.listings_all  # written on first use
+    return tables.repaired[1]
 
 
 def run_latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

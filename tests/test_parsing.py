@@ -15,8 +15,8 @@ def parse(spark, **values):
 
 
 def test_layout(spark):
-    cases = {"2室1厅": (2, 1), "1室0厅": (1, 0), "4室2厅2卫": (4, 2), "未知": (None, None),
-             None: (None, None), "４室３厅": (4, 3), "车位": (None, None), "3室": (3, 0)}
+    cases = {"5室2厅1厨3卫": (5, 2), "7室": (7, 0), "２室１厅": (2, 1), "12室3厅": (12, 3), "1厅": (None, None),
+             "商铺": (None, None), "": (None, None), None: (None, None)}
     for text, expected in cases.items():
         r = parse(spark, hourseType=text)
         assert (r.rooms, r.halls) == expected, text
@@ -24,9 +24,9 @@ def test_layout(spark):
 
 def test_level(spark):
     cases = {
-        "低楼层(共6层)": ("低楼层", 6), "6层": ("未知", 6), "地下室": ("地下室", None),
-        "中楼层（共１６层）": ("中楼层", 16), "低楼层/共31层": ("未知", 31), "高楼层(共17层": ("高楼层", 17),
-        "中层(共10层)": ("未知", 10), "": ("未知", None), None: ("未知", None), " 顶层 ": ("顶层", None),
+        "顶层(共9层)": ("顶层", 9), "底层 (22层)": ("底层", 22), "中楼层共８层": ("中楼层", 8), "高楼层（共40层": ("高楼层", 40),
+        "中楼层/共28层": ("未知", 28), "阁楼(共5层)": ("未知", 5), "11层": ("未知", 11), "底层((共7层)": ("未知", 7),
+        "　底层": ("底层", None), "3至4层复式": ("未知", 3), "未标明": ("未知", None), "": ("未知", None), None: ("未知", None),
     }
     for text, expected in cases.items():
         r = parse(spark, level=text)
@@ -37,13 +37,13 @@ def test_level(spark):
 
 
 def test_direction(spark):
-    r = parse(spark, direction="南 北")
-    assert (r.dir_main, r.dir_south, r.dir_north, r.dir_count) == ("南", 1, 1, 2)
-    r = parse(spark, direction="东南")
-    assert (r.dir_main, r.dir_south, r.dir_east, r.dir_count) == ("东", 1, 1, 2)
-    r = parse(spark, direction=None)
-    assert (r.dir_main, r.dir_count) == ("未知", 0)
-    assert parse(spark, direction="南　").dir_main == "南"
+    r = parse(spark, direction="朝西北 西")
+    assert (r.dir_main, r.dir_south, r.dir_north, r.dir_east, r.dir_west, r.dir_count) == ("西", 0, 1, 0, 1, 2)
+    r = parse(spark, direction="北 东 南 西")
+    assert (r.dir_main, r.dir_count) == ("北", 4)
+    for text in (None, "", "　", "不详"):
+        r = parse(spark, direction=text)
+        assert (r.dir_main, r.dir_count) == ("未知", 0), text
 
 
 def test_build_year(spark):
