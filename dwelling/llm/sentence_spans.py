@@ -83,6 +83,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = hashed.select("id", "digest", F.posexplode("spans").alias("place", "span")).where("span is not null")
     repeated = (placed.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("id", "digest", "place")).alias("first"))
                 .where("n > 1").select("span", "first"))
+    # Written first, so that the join shuffles both sides itself and Spark can split a passage found very often.
+    repeated = materialize(repeated, "repeated-spans").hint("merge")
     again = (placed.join(repeated, "span").where(~F.struct("id", "digest", "place").eqNullSafe(F.col("first")))
              .groupBy("id", "digest").agg(F.collect_list("place").alias("_repeated")))
 
