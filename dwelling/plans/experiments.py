@@ -8,7 +8,7 @@ or segment; p-values come from the bundled Commons Math routines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwelling.functions.stats import chi2_sf, md5_is_odd, normal_quantile, normal_two_sided_p
@@ -84,7 +84,11 @@ def _arm_counts(valid: DataFrame) -> DataFrame:
 
 def ab_z_test(clean: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Two-sided pooled two-proportion z test of conversion, treatment against control."""
-    arms = _arm_counts(clean.where(F.col("status") == "valid"))
+    return two_proportion_test(_arm_counts(clean.where(F.col("status") == "valid")), alpha)
+
+
+def two_proportion_test(arms: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The z test on rows of ``experiment, n_control, conv_control, n_treatment, conv_treatment``."""
     rc = F.try_divide(F.col("conv_control"), F.col("n_control"))
     rt = F.try_divide(F.col("conv_treatment"), F.col("n_treatment"))
     both = (F.col("n_control") > 0) & (F.col("n_treatment") > 0)
@@ -110,6 +114,11 @@ def ab_srm_check(clean: DataFrame, expected_share: float = 0.5, alpha: float = 0
         F.count_distinct(F.when(F.col("variant") == "control", F.col("visitor_id"))).alias("n_control"),
         F.count_distinct(F.when(F.col("variant") == "treatment", F.col("visitor_id"))).alias("n_treatment"),
     )
+    return sample_ratio_test(per, expected_share, alpha)
+
+
+def sample_ratio_test(per: DataFrame, expected_share: float = 0.5, alpha: float = 0.05) -> DataFrame:
+    """Add ``chi2, p_value, mismatched`` to rows that hold ``n_control`` and ``n_treatment``."""
     total = F.col("n_control") + F.col("n_treatment")
     e_t = total * F.lit(expected_share)
     e_c = total - e_t
@@ -200,6 +209,40 @@ def ab_experiment_report(events: DataFrame, mde: float = 0.02, alpha: float = 0.
     )
 
 
+def ab_engagement_decision(events: DataFrame, within_hours: int = 24, min_visitors: int = 3841,
+                           min_lift: float = 0.02, alpha: float = 0.05) -> DataFrame:
+    """Decide each experiment on the share of visitors who start another valuation within ``within_hours``.
+
+    Arms come from the assignment hash, not from the logged variant. The decision is 'wait' while arm sizes
+    mismatch or an arm is small, 'treatment' for a significant lift of at least ``min_lift``, else 'control'.
+    """
+    at = F.unix_micros("ts")
+    gap = at - F.lag(at).over(Window.partitionBy("experiment", "visitor_id").orderBy("ts"))
+    soon = F.coalesce(gap <= within_hours * 3_600_000_000, F.lit(False))
+    visitors = (
+        distinct_events(events).select("experiment", "visitor_id", soon.alias("soon"))
+        .groupBy("experiment", "visitor_id").agg(F.max("soon").alias("engaged"))
+        .withColumn("arm", ab_assign_column("visitor_id", F.col("experiment")))
+    )
+    counts = visitors.groupBy("experiment").agg(*[
+        F.count_if((F.col("arm") == arm) & extra).alias(f"{name}_{arm}")
+        for arm in ARMS for name, extra in (("n", F.lit(True)), ("conv", F.col("engaged")))])
+    tested = sample_ratio_test(counts, alpha=alpha).select("experiment", "mismatched").join(
+        two_proportion_test(counts, alpha), "experiment")
+    spread = sum(F.try_divide(F.col(f"rate_{arm}") * (1 - F.col(f"rate_{arm}")), F.col(f"n_{arm}")) for arm in ARMS)
+    half = F.lit(1.959964) * F.sqrt(spread)
+    decision = (
+        F.when(F.col("mismatched") | (F.least("n_control", "n_treatment") < min_visitors), "wait")
+        .when(F.col("significant") & (F.col("abs_lift") >= min_lift), "treatment").otherwise("control")
+    )
+    return tested.select(
+        "experiment", "n_control", F.col("conv_control").alias("engaged_control"),
+        "n_treatment", F.col("conv_treatment").alias("engaged_treatment"), "rate_control", "rate_treatment", "abs_lift",
+        (F.col("abs_lift") - half).alias("ci_low"), (F.col("abs_lift") + half).alias("ci_high"),
+        "p_value", "significant", "mismatched", decision.alias("decision"),
+    )
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dwelling.sources.tables import read_table
 
@@ -237,6 +280,10 @@ def run_chi_square_gof(spark: SparkSession, tables_dir: str) -> DataFrame:
     return district_uniformity(_events(spark, tables_dir))
 
 
+def run_ab_engagement_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ab_engagement_decision(_events(spark, tables_dir))
+
+
 def run_ab_experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ab_experiment_report(_events(spark, tables_dir))
 

@@ -54,10 +54,13 @@ def missing_snapshots(plan: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def run_select_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both selections, told apart by ``mode``: the file of every required date, and all files that aren't empty."""
     from dwelling.sources.tables import read_table
 
-    return select_snapshot_files(read_table(spark, tables_dir, "crawl_files"), "dates",
-                                 read_table(spark, tables_dir, "snapshot_plan"))
+    files = read_table(spark, tables_dir, "crawl_files")
+    by_date = select_snapshot_files(files, "dates", read_table(spark, tables_dir, "snapshot_plan"))
+    every = select_snapshot_files(files, "all", min_bytes=0)
+    return by_date.select(F.lit("dates").alias("mode"), "*").unionByName(every.select(F.lit("all").alias("mode"), "*"))
 
 
 def run_missing_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
