@@ -608,7 +608,7 @@ def run_model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
     from dwelling.session import work_dir
 
     out = work_dir(spark, "bundle")
-    res = train_price_model(_population(spark, tables_dir), QUERY_PARAMS, out, folds=3, quantile_rounds=2)
+    res = train_price_model(_population(spark, tables_dir), QUERY_PARAMS, out)
     loaded = ModelBundle.load(spark, f"{out}/bundle")
     test = fe.random_split(_population(spark, tables_dir)).where(F.col("is_test"))
     a = res.bundle.score(res.bundle.features_of(test)).select(
