@@ -19,6 +19,9 @@ differently. Reading one materialised copy keeps counts and positions consistent
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -141,13 +144,7 @@ def exact_quantiles(
         else:
             raise ValueError(f"unknown quantile method {method!r}")
         wanted.append((name, lo, hi, frac))
-    pick = ranked.where(
-        F.reduce(
-            F.array(*[(F.col("__p") == lo) | (F.col("__p") == hi) for _, lo, hi, _ in wanted]),
-            F.lit(False),
-            lambda acc, x: acc | x,
-        )
-    )
+    pick = ranked.where(reduce(or_, [(F.col("__p") == at) for _, lo, hi, _ in wanted for at in (lo, hi)]))
     aggs = [F.first("n_values").alias("n_values")]
     for name, lo, hi, frac in wanted:
         v_lo = F.max(F.when(F.col("__p") == lo, F.col(value_col)))

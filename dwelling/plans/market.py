@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from dwelling import config
 from dwelling.functions.numeric import round_half_away
 from dwelling.operators.ranking import exact_quantiles, ntile_of, with_global_position
-from dwelling.operators.voting import majority_vote
 
 
 def _avg_price(col: str = "unit_price") -> Column:
@@ -185,7 +184,13 @@ def districts_rank_all(listings: DataFrame, min_rows: int = config.MIN_GROUP_ROW
 def district_typicals(listings: DataFrame, city: str = config.MODEL_CITY) -> DataFrame:
     """Typical home per district: medians of area, year and storeys; modes of layout, renovation, floor."""
     rows = listings.where(F.col("city") == city)
-    base = rows.groupBy("district").agg(F.count(F.lit(1)).alias("n"))
+    base = rows.groupBy("district").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.mode("rooms", True).cast("int").alias("mode_rooms"),  # ties take the smallest value
+        F.mode("halls", True).cast("int").alias("mode_halls"),
+        F.coalesce(F.mode("renovation", True), F.lit(config.DEFAULT_RENOVATION)).alias("mode_renovation"),
+        F.coalesce(F.mode("floor_pos", True), F.lit(config.DEFAULT_FLOOR_POS)).alias("mode_floor_pos"),
+    )
     medians = {"area_sqm": "median_area", "build_year": "median_build_year", "total_floors": "median_total_floors"}
     stack = ", ".join(f"'{name}', cast(`{col}` as double)" for col, name in medians.items())
     long = rows.selectExpr("district", "hhid", f"stack({len(medians)}, {stack}) as (metric, value)")
@@ -194,18 +199,9 @@ def district_typicals(listings: DataFrame, city: str = config.MODEL_CITY) -> Dat
         round_half_away(F.max(F.when(F.col("metric") == name, F.col("m"))), 1).alias(name)
         for name in medians.values()
     ])
-    out = base.join(pivoted, "district", "left")
-    for col, name, default in (("rooms", "mode_rooms", None), ("halls", "mode_halls", None),
-                               ("renovation", "mode_renovation", config.DEFAULT_RENOVATION),
-                               ("floor_pos", "mode_floor_pos", config.DEFAULT_FLOOR_POS)):
-        mode = majority_vote(rows, "district", col, name)
-        out = out.join(mode, "district", "left")
-        if default is not None:
-            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
-    return out.select(
+    return base.join(pivoted, "district", "left").select(
         "district", "n", "median_area", "median_build_year", "median_total_floors",
-        F.col("mode_rooms").cast("int"), F.col("mode_halls").cast("int"),
-        "mode_renovation", "mode_floor_pos",
+        "mode_rooms", "mode_halls", "mode_renovation", "mode_floor_pos",
     )
 
 

@@ -394,7 +394,7 @@ def cross_validate(train: DataFrame, vocab: DataFrame, params: BoostParams, fold
         results = list(pool.map(one_fold, range(folds)))
     df = spark.createDataFrame(results, "fold int, n_valid bigint, mae double, mape_pct double, r2 double")
     summary = df.agg(
-        F.lit(None).cast("int").alias("fold"), F.sum("n_valid").alias("n_valid"), F.avg("mae").alias("mae"),
+        F.lit(None).cast("int").alias("fold"), F.round(F.avg("n_valid")).cast("bigint").alias("n_valid"), F.avg("mae").alias("mae"),
         F.avg("mape_pct").alias("mape_pct"), F.avg("r2").alias("r2"), F.stddev_pop("mae").alias("mae_std"),
     )
     return df.withColumn("mae_std", F.lit(None).cast("double")).unionByName(summary)
