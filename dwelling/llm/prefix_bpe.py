@@ -43,19 +43,14 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        # The tokens read backwards, as a tree: (node * 256 + byte) leads to the next node.
-        self._back: dict[int, int] = {}
-        self._ends: list[int] = [-1]  # the token that a node stands for, or -1
-        for token, rank in ranks.items():
-            node = 0
-            for byte in reversed(token):
-                below = self._back.setdefault(node << 8 | byte, len(self._ends))
-                if below == len(self._ends):
-                    self._ends.append(-1)
-                node = below
-            self._ends[node] = rank
+        # A state is the longest end of the bytes read so far that some token starts with.
+        starts = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self._texts = [b"", *starts]
+        self._states = {text: state for state, text in enumerate(self._texts)}
+        self._longest = max(map(len, ranks), default=1)
+        self._next: dict[int, int] = {}  # state * 256 + byte, filled as needed
+        self._ending: list[list[tuple[int, int]] | None] = [None] * len(self._texts)
         self._edges: dict[int, tuple[list, list] | None] = {}
-        self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._follows: dict[int, bool] = {}
 
     def _grown(self, token: int) -> tuple[list, list] | None:
@@ -107,21 +102,41 @@ class PrefixEncoder:
             self._follows[left << 32 | right] = known
         return known
 
-    def extend(self, data: bytes, last: list[int]) -> list[int]:
-        """Fill the table of last tokens from ``len(last)`` up to the end of ``data``, in place."""
-        back, ends, size, follows = self._back.get, self._ends, self._sizes, self._follows.get
+    def _step(self, key: int) -> int:
+        """The state after a state and a byte, with the tokens that end there, longest first."""
+        text = self._texts[key >> 8] + bytes([key & 255])
+        while text not in self._states:
+            text = text[1:]
+        state = self._next[key] = self._states[text]
+        if self._ending[state] is None:
+            ends = (text[start:] for start in range(len(text)))
+            self._ending[state] = [(self.ranks[end], len(end)) for end in ends if end in self.ranks]
+        return state
+
+    def extend(self, data: bytes, last: list[int], states: list[int] | None = None) -> list[int]:
+        """Fill the table of last tokens from ``len(last)`` up to the end of ``data``, in place.
+
+        ``states``, if given, holds the state after each byte of the table and is filled too.
+        """
+        after, ending, follows = self._next.get, self._ending, self._follows.get
         table = [-1, *last]  # by length of the prefix
+        if states is None:
+            states, state = [], 0
+            for byte in data[max(0, len(last) - self._longest):len(last)]:
+                key = state << 8 | byte
+                state = after(key)
+                if state is None:
+                    state = self._step(key)
+        else:
+            state = states[-1] if states else 0
         for end in range(len(table), len(data) + 1):
-            node, at, found = 0, end, []
-            while at:
-                at -= 1
-                node = back(node << 8 | data[at])
-                if node is None:
-                    break
-                if ends[node] >= 0:
-                    found.append(ends[node])
-            for token in reversed(found):  # the longest is most often the one
-                before = table[end - size[token]]
+            key = state << 8 | data[end - 1]
+            state = after(key)
+            if state is None:
+                state = self._step(key)
+            states.append(state)
+            for token, size in ending[state]:  # the longest is most often the one
+                before = table[end - size]
                 known = follows(before << 32 | token)
                 if known or known is None and self.may_follow(before, token):
                     table.append(token)
@@ -135,8 +150,9 @@ class PrefixEncoder:
         """The encoding that a full table of last tokens stands for."""
         found, end = [], len(last)
         while end:
-            found.append(last[end - 1])
-            end -= len(self.bytes_of[last[end - 1]])
+            token = last[end - 1]
+            found.append(token)
+            end -= len(self.bytes_of[token])
         return found[::-1]
 
     def encode(self, data: bytes) -> list[int]:
@@ -165,14 +181,15 @@ class TextEncoder(dict):
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode pieces in order; each goes on from the table of what it shares with the one before."""
-        before, last = b"", []
+        before, last, states = b"", [], []
         for piece in sorted(pieces):
             shared = 0
             for x, y in zip(before, piece):
                 if x != y:
                     break
                 shared += 1
-            before, last = piece, self.prefixes.extend(piece, last[:shared])
+            del last[shared:], states[shared:]
+            before, last = piece, self.prefixes.extend(piece, last, states)
             ids = self.prefixes.tokens(last)
             self.pieces[piece.decode()] = struct.pack(f"<{len(ids)}I", *ids)
 
