@@ -201,7 +201,7 @@ class TextEncoder(dict):
         new = {run: self.split(run) for run in set(chain.from_iterable(cut)).difference(self)}
         self._learn([piece.encode() for piece in set(chain.from_iterable(new.values())).difference(self.pieces)])
         for run, pieces in new.items():
-            self[run] = b"".join(map(self.pieces.__getitem__, pieces))
+            self[run] = self.pieces[pieces[0]] if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
         return [b"".join(map(self.__getitem__, runs)) for runs in cut]
 
 
