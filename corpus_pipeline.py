@@ -24,11 +24,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group; of rows that share it, one stays.
 
-    Rows without an id stay only if no row of their group has one.
+    Rows are told apart by id and content, so different texts without an id, or with the same one, are
+    documents of their own. Rows without an id stay only if no row of their group has one.
     """
-    groups = simhash.simhash_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    first = docs.join(groups.withColumnRenamed("doc_id", "_id"), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
-    return first.dropDuplicates(["doc_id"])
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), F.xxhash64(*docs.columns).alias("all"))
+    keyed = docs.withColumn("_row", row)
+    first = simhash.simhash_groups(keyed, id_col="_row").where("_row = component_id").select("_row").distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated by their source's rate, shuffled."""
-    return source_mixing.mix_sources(docs, source_mixing.repetition_rates(docs)).drop("copy")
+    """Documents repeated by their source's rate, shuffled; those without an id are drawn by their text."""
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    return source_mixing.mix_sources(keyed, source_mixing.repetition_rates(docs), id_col="_key").drop("copy", "_key")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -258,3 +258,18 @@ def test_pipeline_stages(spark):
             assert after.count() > 0.5 * docs.count()
         docs = after
     assert docs.where("n_tokens > 0").count() > 0
+
+
+def test_different_texts_without_an_id_or_with_the_same_one_all_stay(spark):
+    import corpus_pipeline
+
+    texts = [prose(k, 300) for k in range(40)]
+    rows = [(None if k < 30 else 7, t, "en", "s", len(t)) for k, t in enumerate(texts)]
+    rows += [rows[0], rows[35], (3, texts[1], "en", "s", None), (5, texts[1], "en", "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id or 0) for r in kept.collect()) == sorted(
+        (t, 3 if k == 1 else 0 if k < 30 else 7) for k, t in enumerate(texts))
+    weights = [r["count"] for r in corpus_pipeline.mix_to_weights(spark, kept, "").where("doc_id is null").groupBy("text").count().collect()]
+    assert 10 < len(weights) < 29 and len(set(weights)) > 1
