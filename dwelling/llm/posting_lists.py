@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by balanced posting lists.
 
 Vectors are grouped around centroids into lists of about equal size. A vector near the
-border of several lists stands in all of them. A graph of the centroids, held in memory by
-every task, finds the lists near a vector. A query searches its nearest list and those
-whose centroids are at most ``reach`` times as far, so an easy query reads few lists.
+border of several lists stands in all of them; a graph of the centroids, held in memory by
+every task, finds them. A query searches its nearest list and all whose centroids are at
+most ``reach`` times as far, so an easy query reads few lists. The reach comes from the
+table itself: it is what a sample of queries needs to find its true nearest vectors.
 
 Nearness is the largest inner product. One more component gives all vectors the same
 length, which makes it the smallest distance.
@@ -117,9 +118,41 @@ def best_products(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k:
     return q[top], v[top], exact[top]
 
 
+def nearest_of_all(vectors: DataFrame, probes: np.ndarray, many: int) -> DataFrame:
+    """(probe, near, score): the ``many`` largest products of each probe over all rows (id, v), by comparing every one."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, scores = np.zeros((len(probes), 0), np.int64), np.zeros((len(probes), 0))
+        for batch in batches:
+            new = np.broadcast_to(batch.column(0).to_numpy(), (len(probes), batch.num_rows))
+            ids, scores = np.concatenate([ids, new], axis=1), np.concatenate([scores, probes @ _matrix(batch.column(1)).T], axis=1)
+            if scores.shape[1] > many:
+                top = np.argpartition(scores, -many, axis=1)[:, -many:]
+                ids, scores = np.take_along_axis(ids, top, axis=1), np.take_along_axis(scores, top, axis=1)
+        probe = np.repeat(np.arange(len(probes)), ids.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(probe), pa.array(ids.ravel()), pa.array(scores.ravel())], ["probe", "near", "score"])
+
+    found = vectors.select("id", "v").mapInArrow(compare, "probe long, near long, score double")
+    place = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "near"))
+    return found.withColumn("place", place).where(F.col("place") <= many).drop("place")
+
+
+def needed_reach(far: np.ndarray, probe: np.ndarray, near: np.ndarray, held: np.ndarray, recall: float) -> float:
+    """The smallest reach at which the share ``recall`` of the true neighbours stands in a list that is searched.
+
+    ``far`` has each probe's distance to every centroid; list ``held`` holds the vector ``near``, a neighbour of ``probe``.
+    """
+    if not len(probe):
+        return np.inf
+    ratio = far[probe, held] / (far.min(axis=1)[probe] + 1e-9)
+    order = np.lexsort((ratio, near, probe))
+    probe, near, ratio = probe[order], near[order], ratio[order]
+    first = np.append(True, (probe[1:] != probe[:-1]) | (near[1:] != near[:-1]))
+    return float(np.quantile(ratio[first], recall, method="higher"))
+
+
 def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-           list_size: int = 400, copies: int = 4, border: float = 1.15, max_lists: int = 24, reach: float = 1.3,
-           sample: int = 20_000, max_centroids: int = 4096) -> DataFrame:
+           list_size: int = 400, copies: int = 4, border: float = 1.15, recall: float = 0.95,
+           probes: int = 256, sample: int = 20_000, max_centroids: int = 4096) -> DataFrame:
     """The ``k`` nearest found vectors of every row where ``is_query`` is true, its own id left out.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the inner product in double precision), ties to the
@@ -127,7 +160,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     null or non-finite component take no part. Of rows that share an id, the one with the smallest vector counts.
 
     Centroids are fitted on up to ``sample`` vectors, one per ``list_size`` vectors and ``max_centroids`` at most; all
-    vectors are indexed. Equal vectors are indexed once, with their ``k + 1`` smallest ids: no other can be a result.
+    vectors are indexed. ``probes`` queries are compared with every vector, and all queries search as far as these need
+    to find the share ``recall`` of their nearest ones. Equal vectors are indexed once, with their ``k + 1`` smallest ids: no other can be a result.
     """
     spark = vectors.sparkSession
     value = vectors[f"`{vector_col}`"].cast("array<double>")
@@ -150,22 +184,41 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     lists = max(1, min(max_centroids, len(drawn) // 8, -(-count // list_size)))
     shared = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(_raised(drawn, longest), lists)))
 
-    def assign(asked: bool):
+    def to_centroids(x: np.ndarray) -> np.ndarray:
+        """Distances of queries, made as long as the longest vector, to all centroids."""
+        x = x * (longest / np.linalg.norm(x, axis=1))[:, None]
+        return _distances(np.pad(x, ((0, 0), (0, 1))), shared.value.centroids)
+
+    def assign(reach: float | None = None):
+        """Deal vectors to the lists that hold them or, with a reach, queries to those they search."""
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for start in range(0, whole.num_rows, _BLOCK):
                     batch = whole.slice(start, _BLOCK)
                     x = _matrix(batch.column(1))
-                    x = np.pad(x * (longest / np.linalg.norm(x, axis=1))[:, None], ((0, 0), (0, 1))) if asked else _raised(x, longest)
-                    ids, far = shared.value.nearest(x, max_lists if asked else copies)
-                    row, col = np.nonzero(far <= far[:, :1] * (reach if asked else border) + 1e-9)
-                    taken = batch.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(ids[row, col].astype(np.int32))], ["id", "v", "list"])
+                    if reach is None:
+                        ids, far = shared.value.nearest(_raised(x, longest), copies)
+                        row, col = np.nonzero(far <= far[:, :1] * border + 1e-9)
+                        found = ids[row, col]
+                    else:
+                        far = to_centroids(x)
+                        row, found = np.nonzero(far <= (far.min(axis=1)[:, None] + 1e-9) * reach * (1 + 1e-9))
+                    for k in range(0, len(row), _BLOCK):
+                        taken = batch.take(pa.array(row[k:k + _BLOCK]))
+                        yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(found[k:k + _BLOCK].astype(np.int32))], ["id", "v", "list"])
         return deal
 
     schema = "id long, v array<double>, list int"
-    lists_of = materialize(distinct.select("id", "v").mapInArrow(assign(False), schema), "posting-lists")
-    asked = materialize(rows.where("asked").select("id", "v").mapInArrow(assign(True), schema), "query-lists")
+    lists_of = materialize(distinct.select("id", "v").mapInArrow(assign(), schema), "posting-lists")
+    # Not in the order of the centroids' sample: its vectors lie closer to them than others do.
+    drawn = rows.where("asked").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(probes).select("id", "v").toArrow()
+    if not drawn.num_rows:
+        return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
+    tried = _matrix(drawn.column("v"))
+    truth = nearest_of_all(distinct, tried, k + 1).join(lists_of.select(F.col("id").alias("near"), "list"), "near").toPandas()
+    truth = truth[truth["near"] != drawn.column("id").to_numpy()[truth["probe"]]]  # a query's own vector is no result
+    reach = needed_reach(to_centroids(tried), *(truth[c].to_numpy() for c in ("probe", "near", "list")), recall)
+    asked = materialize(rows.where("asked").select("id", "v").mapInArrow(assign(reach), schema), "query-lists")
     # Long lists and lists with many queries are cut into blocks, every one of which meets every other.
     blocks = F.ceil(F.count("*") / _BLOCK).cast("int")
     sizes = lists_of.groupBy("list").agg(blocks.alias("parts")).join(asked.groupBy("list").agg(blocks.alias("turns")), "list")

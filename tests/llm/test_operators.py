@@ -273,3 +273,17 @@ def test_different_texts_without_an_id_or_with_the_same_one_all_stay(spark):
         (t, 3 if k == 1 else 0 if k < 30 else 7) for k, t in enumerate(texts))
     weights = [r["count"] for r in corpus_pipeline.mix_to_weights(spark, kept, "").where("doc_id is null").groupBy("text").count().collect()]
     assert 10 < len(weights) < 29 and len(set(weights)) > 1
+
+
+def test_nearest_vectors_are_found_among_many_lists(spark):
+    """Random directions, the hardest case: neighbours of a vector are spread over many lists."""
+    vectors = np.random.default_rng(4).normal(size=(12_000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = posting_lists.search(frame, F.col("vec_id") % 40 == 0, k=10, list_size=40).toPandas()
+    hits = 0
+    for query, part in found.groupby("query_id"):
+        products = vectors @ vectors[query]
+        products[query] = -9
+        hits += len(set(np.argsort(-products)[:10]) & set(part["vec_id"]))
+    assert len(found) == 3000 and hits >= 0.9 * len(found)
