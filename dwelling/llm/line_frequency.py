@@ -1,9 +1,9 @@
-"""Quality rules from word statistics and from lines that recur over a host's documents.
+"""Removal of lines that recur over a host's documents, and quality rules.
 
 Navigation, notices and other boilerplate stand in many documents of one host. Lines are
 normalised and hashed, and for each host the distinct documents that hold a line are
-counted. Lines above the limits don't count as a document's own; a document that has too
-little else is rejected.
+counted. Lines above the limits are cut out of the texts; a document that has too little
+else is rejected.
 """
 
 from __future__ import annotations
@@ -43,52 +43,62 @@ def statistics(text: bytes) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
+def _hashed(line: bytes) -> int:
+    """Signed hash of a line, whatever its spacing and upper case; 0 for one without words."""
+    words = line.lower().split()
+    value = xxhash.xxh64_intdigest(b" ".join(words)) if words else 0
+    return value - (1 << 64) if value >> 63 else value
+
+
+def without_lines(text: bytes, common: set[int]) -> tuple[bytes, float]:
+    """The text without its ``common`` lines, and the share of its characters other than space that stays."""
+    whole = len(text.translate(None, _SPACE))
+    kept = b"\n".join(line for line in text.split(b"\n") if _hashed(line) not in common) if common else text
+    return kept, 1 - (whole - len(kept.translate(None, _SPACE))) / whole if whole else 0.0
+
+
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                     min_documents: int = 20, max_share: float = 0.01, min_own: float = 0.5) -> DataFrame:
-    """Word statistics and verdict for every row.
+    """Text without its host's common lines, word statistics and verdict for every row.
 
     A line is boilerplate in a host where at least ``min_documents`` distinct texts, and over ``max_share`` of
     the host's distinct texts, hold it. Exact copies count as one text. ``own_share`` is the share of a document's
     characters in other lines; below ``min_own`` the document is depleted.
 
-    Returns one row per input row: the id, the statistics, ``base_failed`` (under 50 words, or over half of them in
-    repeated windows), ``own_share`` and ``kept``. Null texts count as empty; null hosts are one host.
+    Returns one row per input row: the id, the text that is left, the statistics of the whole text, ``base_failed``
+    (under 50 words, or over half of them in repeated windows), ``own_share`` and ``kept``. Null texts stay null and
+    count as empty; null hosts are one host.
     """
-    source = docs.select(docs[f"`{id_col}`"].alias("id"), docs[f"`{host_col}`"].alias("host"), docs[f"`{text_col}`"].alias("text"))
-    names = ["id", "host", *_STATISTICS, "digest", "lines", "sizes"]
+    text, host = docs[f"`{text_col}`"], docs[f"`{host_col}`"].cast("string")
+    source = docs.select(docs[f"`{id_col}`"].alias("id"), text.alias("text"), F.coalesce(F.concat(F.lit("h"), host), F.lit("")).alias("host"),
+                         F.xxhash64(F.coalesce(text, F.lit(""))).alias("digest"))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, digests, hashes, sizes = [], [], [], []
-            for text in utf8(batch.column(2)):
-                rows.append(statistics(text))
-                digests.append(xxhash.xxh64_intdigest(text))
-                lines: Counter = Counter()
-                for line in text.lower().split(b"\n"):
-                    if words := line.split():
-                        lines[xxhash.xxh64_intdigest(b" ".join(words))] += sum(map(len, words))
-                hashes.append(np.fromiter(lines, np.uint64, len(lines)).view(np.int64))
-                sizes.append(list(lines.values()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], *(pa.array(x, pa.int64()) for x in zip(*rows)), pa.array(np.array(digests, np.uint64).view(np.int64)),
-                 pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int64()))], names)
+            lines = [list({_hashed(line) for line in x.split(b"\n")} - {0}) for x in utf8(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(lines, pa.list_(pa.int64()))], ["host", "digest", "lines"])
 
-    schema = extended(source.drop("text").schema, ", ".join(f"{x} long" for x in (*_STATISTICS, "digest")))
-    measured = source.mapInArrow(measure, extended(schema, "lines array<long>, sizes array<long>"))
-    measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()), "measured-lines")
-
-    host = F.coalesce(F.concat(F.lit("h"), F.col("host").cast("string")), F.lit("")).alias("host")
-    texts = measured.groupBy(host, "digest").agg(F.first("lines").alias("lines"))
+    texts = source.select("host", "digest", "text").mapInArrow(hash_lines, "host string, digest long, lines array<long>")
+    texts = materialize(texts.groupBy("host", "digest").agg(F.first("lines").alias("lines")), "text-lines")
     totals = texts.groupBy("host").agg(F.count("*").alias("texts"))
-    common = (texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= min_documents))
+    placed = texts.select("host", "digest", F.explode("lines").alias("line"))
+    common = placed.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
     common = materialize(common.join(totals, "host").where(F.col("n") > F.col("texts") * max_share).select("host", "line"), "common-lines")
-    placed = measured.select("row", host, F.explode(F.arrays_zip("lines", "sizes")).alias("at")).select("row", "host", "at.*")
-    lost = (placed.withColumnRenamed("lines", "line").join(common, ["host", "line"])
-            .groupBy("row").agg(F.sum("sizes").alias("lost")))
-    whole = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
-    own = F.when(whole > 0, 1 - F.coalesce("lost", F.lit(0)) / whole).otherwise(F.lit(0.0))
+    # Written first, so that Spark knows its size and moves the texts only if it is large.
+    found = materialize(placed.join(common, ["host", "line"]).groupBy("host", "digest").agg(F.collect_list("line").alias("common")), "lines-to-cut")
+    joined = source.join(found, ["host", "digest"], "left").select("id", "text", "common")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = utf8(batch.column(1))
+            left, own = zip(*(without_lines(x, set(lines or ())) for x, lines in zip(texts, batch.column(2).to_pylist())))
+            left = pa.array(left, pa.binary(), mask=batch.column(1).is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), left, *(pa.array(x, pa.int64()) for x in zip(*map(statistics, texts))), pa.array(own, pa.float64())],
+                ["id", "text", *_STATISTICS, "own_share"])
+
+    schema = extended(joined.drop("common").schema, ", ".join([*(f"{x} long" for x in _STATISTICS), "own_share double"]))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (measured.join(lost, "row", "left").withColumn("own_share", own)
-            .select(F.col("id").alias(id_col), *_STATISTICS, failed.alias("base_failed"), "own_share",
-                    (~failed & (F.col("own_share") >= min_own)).alias("kept")))
+    return joined.mapInArrow(measure, schema).select(
+        F.col("id").alias(id_col), F.col("text").alias(text_col), *_STATISTICS, failed.alias("base_failed"), "own_share",
+        (~failed & (F.col("own_share") >= min_own)).alias("kept"))

@@ -60,8 +60,9 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Word statistics of every document and whether to keep it."""
-    return line_frequency.judge_documents(read_table(spark, sf_dir, "documents"))
+    """Word statistics of every document, whether to keep it, and how long it is without its host's common lines."""
+    judged = line_frequency.judge_documents(read_table(spark, sf_dir, "documents"))
+    return judged.withColumn("own_chars", F.length("text").cast("long")).drop("text")
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -287,3 +287,12 @@ def test_nearest_vectors_are_found_among_many_lists(spark):
         products[query] = -9
         hits += len(set(np.argsort(-products)[:10]) & set(part["vec_id"]))
     assert len(found) == 3000 and hits >= 0.9 * len(found)
+
+
+def test_common_lines_are_cut_out_of_texts(spark):
+    notice = "Please accept all of  our cookies now"
+    rows = [(k, f"{notice}\n{prose(k, 60)}\n\n{notice.upper()}", "a") for k in range(30)] + [(50, notice, "b"), (51, None, "a")]
+    judged = {r.doc_id: r for r in line_frequency.judge_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), min_documents=10).collect()}
+    assert [judged[k].text for k in range(30)] == [prose(k, 60) + "\n" for k in range(30)]
+    assert judged[50].text == notice and judged[51].text is None
