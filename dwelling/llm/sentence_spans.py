@@ -1,8 +1,9 @@
 """Removal of passages that repeat across or within documents.
 
-A text is cut into sentences and their clauses. From each one a span runs over at least
-``min_sentences`` of them and ``min_words`` words. Spans are hashed and joined over the
-whole corpus; a clause goes if any repeated span but the first one covers it. The first
+A text is cut into sentences and their clauses. A span is a run of them, or a single one,
+with at least ``min_words`` words. The shortest span from each clause and the shortest one
+up to it are hashed and joined over the whole corpus; together they cover every clause of
+any longer span. A clause goes if any repeated span but the first one covers it. The first
 is that of the smallest document id, then of the earliest place.
 """
 
@@ -35,10 +36,11 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]), dtype=np.uint64)
 
 
-def spans(texts: list[list[str]], min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, end, text's last clause) of the span from every clause; end 0: too few words follow.
+def spans(texts: list[list[str]], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of two spans for every clause: the shortest from it and the shortest up to it.
 
-    Ends and clauses count through all texts. Upper case and punctuation between words don't matter.
+    End 0: too few words, or a span up to a clause that is also the shortest from its start. Starts and ends
+    count clauses through all texts. Upper case and punctuation between words don't matter.
     """
     hashes, words, sizes = [], [], []
     for text in texts:
@@ -51,15 +53,19 @@ def spans(texts: list[list[str]], min_sentences: int, min_words: int) -> tuple[n
     upto = np.append(0, np.cumsum(words, dtype=np.int64))
     terms = np.array(hashes, np.uint64) * _powers(_INVERSE, n)[:n]
     sums = np.append(np.uint64(0), np.cumsum(terms, dtype=np.uint64))
-    start = np.arange(n)
-    end = np.maximum(start + min_sentences, np.searchsorted(upto, upto[:-1] + min_words))
-    last = np.repeat(np.cumsum(sizes, dtype=np.int64), sizes)
-    end[end > last] = 0
-    return (sums[end] - sums[:-1]) * _powers(_BASE, n)[:n], end, last
+    last = np.cumsum(sizes, dtype=np.int64)
+    start, end = np.arange(2 * n) // 2, np.arange(2 * n) // 2 + 1
+    end[::2] = np.searchsorted(upto, upto[:-1] + min_words)
+    end[::2][end[::2] > np.repeat(last, sizes)] = 0
+    start[1::2] = np.searchsorted(upto, upto[1:] - min_words, "right") - 1
+    short = start[1::2] < np.repeat(last - sizes, sizes)
+    start[1::2][short] = 0
+    end[1::2][short | (end[::2][start[1::2]] == end[1::2])] = 0
+    return (sums[end] - sums[start]) * _powers(_BASE, n)[start], start, end
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_sentences: int = 2, min_words: int = 12) -> DataFrame:
+                          min_words: int = 12) -> DataFrame:
     """``docs`` with repeated passages cut out of the text column, and ``removed_clauses`` (int).
 
     All rows and other columns stay (one already named ``removed_clauses`` is replaced); a text that only
@@ -72,8 +78,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = [clauses(x.decode("utf-8", "replace")) for x in utf8(batch.column(2))]
-            found, end, _ = spans(texts, min_sentences, min_words)
-            offsets = np.append(0, np.cumsum([len(x) for x in texts])).astype(np.int32)
+            found, _, end = spans(texts, min_words)
+            offsets = np.append(0, np.cumsum([2 * len(x) for x in texts])).astype(np.int32)
             hashes = pa.array(found.view(np.int64), mask=end == 0)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.ListArray.from_arrays(pa.array(offsets), hashes)],
                                              ["id", "digest", "spans"])
@@ -100,9 +106,9 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
             for row, places in enumerate(batch.column(len(kept)).to_pylist()):
                 if places:
                     parts = clauses(texts[row])
-                    _, end, _ = spans([parts], min_sentences, min_words)
+                    _, start, end = spans([parts], min_words)
                     edges = np.zeros(len(parts) + 1, np.int64)
-                    np.add.at(edges, places, 1)
+                    np.add.at(edges, start[places], 1)
                     np.add.at(edges, end[places], -1)
                     stays = np.cumsum(edges[:-1]) == 0
                     texts[row] = "".join(part for part, stay in zip(parts, stays) if stay)

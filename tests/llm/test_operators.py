@@ -296,3 +296,14 @@ def test_common_lines_are_cut_out_of_texts(spark):
         spark.createDataFrame(rows, "doc_id long, text string, source string"), min_documents=10).collect()}
     assert [judged[k].text for k in range(30)] == [prose(k, 60) + "\n" for k in range(30)]
     assert judged[50].text == notice and judged[51].text is None
+
+
+def test_repeated_passages_leave_no_ends(spark):
+    """Clauses of 5, 8 and 2 words, and one long clause, between different neighbours."""
+    passage = "one two three four five, six seven eight nine ten eleven twelve thirteen, fourteen fifteen."
+    long = " ".join(f"word{k}" for k in range(50)) + "."
+    texts = [f"{prose(k, 30)} {x} {prose(50 + k, 30)}" for k, x in enumerate([passage, passage, long, long])] + [long, prose(9, 5), prose(9, 5)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(frame).collect()}
+    assert [kept[k] for k in (0, 2, 5, 6)] == [texts[k] for k in (0, 2, 5, 6)]
+    assert [kept[k] for k in (1, 3)] == [f"{prose(k, 30)} {prose(50 + k, 30)}" for k in (1, 3)] and kept[4] == ""
