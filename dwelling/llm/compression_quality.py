@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from dwelling.llm.batches import extended, slices, utf8
 
 _LEVEL = 9
 _PIECE = 600  # bytes compressed at once
+_CUT = 110  # bytes of a text that stand together in a dictionary, at most
 _SHORT = 100  # bytes added to a text's length, so that a few words don't decide much
 
 
@@ -51,9 +53,19 @@ class CompressionModel:
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """An equal share of each text, up to ``size`` bytes."""
+    """An equal share of each text, up to ``size`` bytes: its start, and short cuts at hashed places up to its end."""
     share = max(1, size // max(1, len(texts)))
-    return b"\n".join(x[:share] for x in texts)[:size] or b"\n" * 8
+    many = -(-share // _CUT)
+    cuts = []
+    for x in texts:
+        if len(x) <= share:
+            cuts.append(x)
+            continue
+        width, edges = share // many, [len(x) * k // many for k in range(many + 1)]
+        for k, (low, high) in enumerate(zip(edges, edges[1:])):
+            at = low + xxhash.xxh64_intdigest(x, seed=k) % (high - low - width + 1) if k else 0
+            cuts.append(x[at:at + width])
+    return b"\n".join(cuts)[:size] or b"\n" * 8
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

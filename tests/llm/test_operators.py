@@ -307,3 +307,10 @@ def test_repeated_passages_leave_no_ends(spark):
     kept = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(frame).collect()}
     assert [kept[k] for k in (0, 2, 5, 6)] == [texts[k] for k in (0, 2, 5, 6)]
     assert [kept[k] for k in (1, 3)] == [f"{prose(k, 30)} {prose(50 + k, 30)}" for k in (1, 3)] and kept[4] == ""
+
+
+def test_dictionaries_hold_text_from_all_over_a_document():
+    texts = [b"%03d" % k + b"a" * 2000 + b"b" * 2000 + b"c" * 2000 for k in range(50)]
+    made = compression_quality._dictionary(texts, 20_000)
+    assert len(made) <= 20_000 and min(made.count(x) for x in (b"a", b"b", b"c")) > 4000
+    assert compression_quality._dictionary([b"short", b"texts"], 1000) == b"short\ntexts"
