@@ -2,7 +2,7 @@
 
 Each function takes the session and the folder that holds ``documents``, ``embeddings``,
 ``pages`` and ``labels`` as Parquet datasets, works on whole tables and returns one row per
-input row unless it says otherwise.
+input row unless it says otherwise. The last two take their rows as an argument.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwelling.llm import (
+    chat_template,
     compression_quality,
     context_tree,
     license_scan,
     line_frequency,
+    periodic_runs,
     posting_lists,
     prefix_bpe,
     sentence_spans,
@@ -114,3 +116,21 @@ def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     scored = context_tree.score_documents(docs, fold("doc_id", 7) != 2)
     return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Write conversations with the chat template, read them back and return counts and digests of each."""
+    return chat_template.summarize_formatted(chat_template.format_conversations(turns))
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    ranked = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = found.withColumns({"longest": ranked, "lines": F.array_join(lines, "")})
+    length, start, period = F.col("longest.length"), -F.col("longest.col2"), -F.col("longest.col3")
+    return longest.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
