@@ -84,9 +84,9 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = texts.select("host", "digest", F.explode("lines").alias("line"))
     common = placed.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
     common = materialize(common.join(totals, "host").where(F.col("n") > F.col("texts") * max_share).select("host", "line"), "common-lines")
-    # Written first, so that Spark knows its size and moves the texts only if it is large.
-    found = materialize(placed.join(common, ["host", "line"]).groupBy("host", "digest").agg(F.collect_list("line").alias("common")), "lines-to-cut")
-    joined = source.join(found, ["host", "digest"], "left").select("id", "text", "common")
+    found = placed.join(common, ["host", "line"]).groupBy("host", "digest").agg(F.collect_list("line").alias("common"))
+    # One plan at every size: the lines to cut grow with the corpus, so they are never sent to all tasks.
+    joined = source.join(found.hint("merge"), ["host", "digest"], "left").select("id", "text", "common")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

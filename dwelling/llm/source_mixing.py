@@ -9,7 +9,7 @@ rerun with the same seed gives the same mix.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwelling.session import materialize
@@ -43,17 +43,22 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, temperat
     return shares.crossJoin(F.broadcast(totals)).select("source", F.coalesce(rate, F.lit(epochs)).alias("rate"))
 
 
-def _distribution(rate: Column) -> Column:
-    """P(X <= k) for k = 0, 1, ... as an array that goes far into the tail."""
-    upto = F.ceil(rate + 12 * F.sqrt(rate) + 24).cast("int")
-    start = F.struct((-rate).alias("log"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("all"))
+def _distributions(rates: DataFrame) -> DataFrame:
+    """For each source, P(X <= k) of its Poisson variable for k = ``low``, ``low`` + 1, ... as the array ``upto``.
 
-    def longer(state: Column, k: Column) -> Column:
-        log = state["log"] + F.log(rate / k)
-        total = state["sum"] + F.exp(log)
-        return F.struct(log.alias("log"), total.alias("sum"), F.concat(state["all"], F.array(total)).alias("all"))
-
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), upto), start, longer, lambda s: s["all"])).otherwise(F.array(F.lit(1.0)))
+    The array covers all but some 1e-30 of the distribution, so it grows with the root of the rate only.
+    """
+    rate = F.greatest(F.coalesce(F.col("rate").cast("double"), F.lit(0.0)), F.lit(0.0))
+    spread = F.when(rate > 0, 12 * F.sqrt(rate) + 24).otherwise(0)
+    low = F.greatest(F.floor(rate - spread), F.lit(0))
+    counts = rates.select("source", rate.alias("rate"), low.alias("low"), F.explode(F.sequence(low, F.ceil(rate + spread))).alias("k"))
+    whole = Window.partitionBy("source", "rate")
+    upto = whole.orderBy("k")
+    counts = counts.withColumn("log", F.sum(F.when(F.col("k") > F.col("low"), F.log(F.col("rate") / F.col("k"))).otherwise(0.0)).over(upto))
+    counts = counts.withColumn("part", F.exp(F.col("log") - F.max("log").over(whole)))
+    counts = counts.withColumn("upto", F.sum("part").over(upto) / F.sum("part").over(whole))
+    return counts.groupBy(F.col("source").alias("of"), "rate").agg(
+        F.min("low").alias("low"), F.array_sort(F.collect_list("upto")).alias("upto")).drop("rate")
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, id_col: str = "doc_id", source_col: str = "source",
@@ -61,16 +66,17 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, id_col: str =
     """Repeat each document by its draw and shuffle the result.
 
     All columns stay and ``copy_col`` (int, from 1) numbers the copies of a row, replacing a column of that name.
-    Documents whose draw is 0 are left out, as the rates ask. Rows with the same id get the same draw; null ids count
-    as one id. Sources without a rate (``rates``: source, rate) are left out.
+    Documents whose draw is 0 are left out, as the rates ask. Rows with the same id get the same draw; those without an
+    id are drawn by their content. Null and empty texts are documents like any other. ``rates`` (source, rate) has one row
+    for each source; others are left out. With no documents the mix is empty.
     """
-    kept = [docs[f"`{c}`"] for c in docs.columns if c != copy_col]
-    table = materialize(rates.select(F.col("source").alias("_source"), _distribution(F.col("rate")).alias("_upto")), "repetitions")
-    draw = _uniform(F.lit(seed), F.coalesce(docs[f"`{id_col}`"].cast("string"), F.lit("")))
-    times = F.size(F.filter("_upto", lambda upto: upto <= F.col("_draw")))
-    mixed = (docs.select(*kept, draw.alias("_draw"))
-             .join(table, docs[f"`{source_col}`"].eqNullSafe(table["_source"]))
-             .withColumn("_times", times).where("_times > 0")
-             .select(*kept, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias(copy_col)))
-    place = F.xxhash64(F.lit(seed + 1), F.coalesce(docs[f"`{id_col}`"].cast("string"), F.lit("")), F.col(copy_col))
-    return (mixed.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place"))
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != copy_col])
+    by_id = docs[f"`{id_col}`"].cast("string")
+    key = F.when(by_id.isNotNull(), F.xxhash64(by_id)).otherwise(F.xxhash64(F.to_json(row)))
+    table = materialize(_distributions(rates), "repetitions")
+    drawn = docs.select(row.alias("row"), docs[f"`{source_col}`"].alias("source"), key.alias("key")).withColumn("draw", _uniform(F.lit(seed), "key"))
+    times = F.col("low").cast("int") + F.size(F.filter("upto", lambda upto: upto <= F.col("draw")))
+    copies = (drawn.join(table, drawn["source"].eqNullSafe(table["of"])).withColumn("times", times).where("times > 0")
+              .select("row", "key", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")))
+    placed = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "key", "copy"))
+    return placed.repartition("place").sortWithinPartitions("place").select("row.*", F.col("copy").alias(copy_col))

@@ -246,6 +246,55 @@ def test_mixing_follows_the_rates(spark):
     assert mixed.exceptAll(source_mixing.mix_sources(docs, source_mixing.repetition_rates(docs, weights))).count() == 0
 
 
+def poisson_draw(rate: float, share: float) -> int:
+    """The smallest k with P(X <= k) > share, summed term by term from the middle outwards."""
+    spread = int(40 * math.sqrt(rate) + 60)
+    low = max(0, int(rate) - spread)
+    upto = 0.0
+    for k in range(low, int(rate) + spread):
+        upto += math.exp(k * math.log(rate) - rate - math.lgamma(k + 1))
+        if upto > share:
+            return k
+    return k
+
+
+@pytest.mark.parametrize("rate", [0.02, 0.7, 3.0, 45.5, 1800.0])
+def test_draws_equal_an_inverted_distribution(spark, rate):
+    docs = spark.createDataFrame([(k, None, "s") for k in range(300)], "doc_id long, text string, source string")
+    rates = spark.createDataFrame([("s", rate)], "source string, rate double")
+    found = {r.doc_id: r["count"] for r in source_mixing.mix_sources(docs, rates, seed=5).groupBy("doc_id").count().collect()}
+    for key in range(300):
+        first = xxhash.xxh64_intdigest(str(key).encode(), seed=42)
+        seeded = spark_long_hash(first, spark_int_hash(5))
+        assert found.get(key, 0) == poisson_draw(rate, (seeded >> 11) / 2 ** 53)
+
+
+def spark_int_hash(value: int) -> int:
+    return xxhash.xxh64_intdigest(value.to_bytes(4, "little"), seed=42)
+
+
+def spark_long_hash(value: int, seed: int) -> int:
+    return xxhash.xxh64_intdigest(value.to_bytes(8, "little"), seed=seed)
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {k}", None if k % 2 else "s", "clash", 1) for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, draw string, copy int")
+    rates = spark.createDataFrame([("s", 1.0), (None, 2.0)], "source string, rate double")
+    for seed in range(3):
+        mixed = source_mixing.mix_sources(docs, rates, seed=seed)
+        assert mixed.columns == docs.columns and abs(mixed.count() / 6000 - 1) < 0.05
+    again = docs.limit(1).union(docs.limit(1))  # a repeated row
+    assert source_mixing.mix_sources(again, rates).count() % 2 == 0
+    assert source_mixing.mix_sources(docs.limit(0), rates).count() == 0
+
+
+def test_a_rate_of_a_million(spark):
+    docs = spark.createDataFrame([(k, "x", "s") for k in range(3)], "doc_id long, text string, source string")
+    rates = spark.createDataFrame([("s", 1e6)], "source string, rate double")
+    assert abs(source_mixing.mix_sources(docs, rates).count() / 3e6 - 1) < 0.005
+
+
 def test_pipeline_stages(spark):
     import corpus_pipeline
 
