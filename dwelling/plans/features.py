@@ -8,7 +8,7 @@ side does not depend on partitioning, row order or the other rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwelling import config
@@ -247,71 +247,49 @@ def run_build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_features(split, fit_category_vocab(train), fit_target_encoding(train))
 
 
-def encode_out_of_fold(rows: DataFrame, train: DataFrame, folds: int = 5, target: str = "unit_price",
-                       smoothing: float = config.ENCODING_SMOOTHING, salt: str = "fold",
-                       columns: tuple[str, ...] = config.ENCODED_COLUMNS,
-                       also_exclude: int | None = None) -> DataFrame:
-    """Add ``te_<column>`` to training ``rows`` from target statistics that exclude the row's own fold.
+def with_fold_encodings(train: DataFrame, folds: int = 5, target: str = "unit_price",
+                        smoothing: float = config.ENCODING_SMOOTHING, salt: str = "fold",
+                        columns: tuple[str, ...] = config.ENCODED_COLUMNS) -> DataFrame:
+    """Add ``fold`` and, per encoded column, ``te_<column>_without``: one target encoding for each fold f.
 
-    Encoding a training row with a lookup that contains its own target lets a
-    model read the target back (an estate with one listing maps one-to-one to its
-    price). Cross-fitting removes that: a row in fold g is encoded from the
-    training rows outside g (and outside ``also_exclude``, when cross-validating
-    fold ``also_exclude``). Statistics are per (column, value, fold) sums, so every
-    fold is served by one aggregation.
+    Element f comes from the rows outside fold f and outside the row's own fold, so a model that leaves out fold f
+    finds its training and validation features in it. Encoding a row with its own target would let a model read the
+    target back (an estate with one listing maps one-to-one to its price). Sums per (value, fold) serve all folds.
     """
-    stats_rows = fold_of(train, folds, salt)
-    out = fold_of(rows, folds, salt).withColumn("__fold", F.col("fold"))
-    totals = stats_rows.agg(F.count(F.lit(1)).alias("__pn"), F.sum(target).alias("__ps"))
-    per_fold = stats_rows.groupBy(F.col("fold").alias("__pf")).agg(
-        F.count(F.lit(1)).alias("__pfn"), F.sum(target).alias("__pfs"))
-    fold_ids = rows.sparkSession.range(folds).select(F.col("id").cast("int").alias("__pf"))
-    pf = fold_ids.join(per_fold, "__pf", "left").fillna(0, ["__pfn", "__pfs"])
-    extra_n = F.lit(0)
-    extra_s = F.lit(0.0)
-    out = out.crossJoin(F.broadcast(totals)).join(F.broadcast(pf), F.col("__fold") == F.col("__pf"), "left")
-    if also_exclude is not None:
-        ex = pf.where(F.col("__pf") == also_exclude).select(F.col("__pfn").alias("__xn"), F.col("__pfs").alias("__xs"))
-        out = out.crossJoin(F.broadcast(ex))
-        extra_n = F.when(F.col("__fold") != also_exclude, F.col("__xn")).otherwise(0)
-        extra_s = F.when(F.col("__fold") != also_exclude, F.col("__xs")).otherwise(0.0)
-    out = out.withColumn(
-        "__prior", F.coalesce(
-            F.try_divide(F.col("__ps") - F.col("__pfs") - extra_s, F.col("__pn") - F.col("__pfn") - extra_n),
-            F.try_divide(F.col("__ps"), F.col("__pn")),
-        )
-    ).drop("__pn", "__ps", "__pf", "__pfn", "__pfs", "__xn", "__xs")
+    rows = fold_of(train, folds, salt)
+    per_fold = [F.when(F.col("fold") == f, F.col(target)) for f in range(folds)]
+    sums = F.array(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in per_fold])
+    counts = F.array(*[F.count(x) for x in per_fold])
+
+    def without(values: str, f: Column) -> Column:
+        own = F.get(values, F.col("fold"))
+        total = F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+        return total - own - F.when(f == F.col("fold"), 0.0).otherwise(F.get(values, f))
+
+    out = rows.crossJoin(F.broadcast(rows.agg(sums.alias("__all_s"), counts.alias("__all_n"), F.avg(target).alias("__mean"))))
+    ids = F.sequence(F.lit(0), F.lit(folds - 1))
     for c in columns:
-        st = stats_rows.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("__v"), F.col("fold").alias("__vf")).agg(
-            F.count(F.lit(1)).alias("__n"), F.sum(target).alias("__s"))
-        tot = st.groupBy("__v").agg(F.sum("__n").alias("__tn"), F.sum("__s").alias("__ts"))
-        own = st.select(F.col("__v").alias("__ov"), F.col("__vf").alias("__of"),
-                        F.col("__n").alias("__on"), F.col("__s").alias("__os"))
-        src = F.col(c) if c in rows.columns else F.lit(None).cast("string")
-        step = out.withColumn("__src", src).join(tot, F.col("__src") == F.col("__v"), "left").join(
-            own, (F.col("__src") == F.col("__ov")) & (F.col("__fold") == F.col("__of")), "left")
-        n = F.coalesce(F.col("__tn"), F.lit(0)) - F.coalesce(F.col("__on"), F.lit(0))
-        s = F.coalesce(F.col("__ts"), F.lit(0.0)) - F.coalesce(F.col("__os"), F.lit(0.0))
-        drop = ["__v", "__tn", "__ts", "__ov", "__of", "__on", "__os"]
-        if also_exclude is not None:
-            ex = st.where(F.col("__vf") == also_exclude).select(
-                F.col("__v").alias("__xv"), F.col("__n").alias("__xn2"), F.col("__s").alias("__xs2"))
-            step = step.join(ex, F.col("__src") == F.col("__xv"), "left")
-            keep = F.col("__fold") != also_exclude
-            n = n - F.when(keep, F.coalesce(F.col("__xn2"), F.lit(0))).otherwise(0)
-            s = s - F.when(keep, F.coalesce(F.col("__xs2"), F.lit(0.0))).otherwise(0.0)
-            drop += ["__xv", "__xn2", "__xs2"]
-        enc = F.when(n > 0, (s + F.lit(smoothing) * F.col("__prior")) / (n + F.lit(smoothing))).otherwise(
-            F.col("__prior"))
-        out = step.withColumn(f"te_{c}", enc).drop(*drop, "__src")
-    return out.drop("__prior", "__fold", "fold")
-
-
-def build_training_features(train: DataFrame, vocab: DataFrame, folds: int = 5, key: str = "hhid",
-                            label: str = "unit_price", also_exclude: int | None = None,
-                            rows: DataFrame | None = None) -> DataFrame:
-    """Feature rows of training listings with cross-fitted target encodings."""
-    src = train if rows is None else rows
-    encoded = encode_out_of_fold(src, train, folds, also_exclude=also_exclude)
-    folded = fold_categories(base_features(encoded), vocab)
-    return folded.select(key, *FEATURE_COLUMNS, F.col(label).alias("label"))
+        stats = rows.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("__value")).agg(sums.alias("__s"), counts.alias("__n"))
+
+        def encoding(f: Column) -> Column:
+            prior = F.coalesce(F.try_divide(without("__all_s", f), without("__all_n", f)), F.col("__mean"))
+            n = without("__n", f)
+            return F.when(n > 0, (without("__s", f) + smoothing * prior) / (n + smoothing)).otherwise(prior)
+
+        out = out.join(stats, out[c] == stats["__value"], "left").withColumn(f"te_{c}_without", F.transform(ids, encoding)).drop(
+            "__value", "__s", "__n")
+    return out.drop("__all_s", "__all_n", "__mean")
+
+
+def fold_features(train: DataFrame, vocab: DataFrame, folds: int = 5, key: str = "hhid", label: str = "unit_price") -> DataFrame:
+    """Feature rows of training listings with ``fold`` and an encoding for each fold left out; see ``without_fold``."""
+    folded = fold_categories(base_features(with_fold_encodings(train, folds)), vocab)
+    plain = [c for c in FEATURE_COLUMNS if c not in config.ENCODED_FEATURES]
+    return folded.select(key, "fold", *plain, *[f"{c}_without" for c in config.ENCODED_FEATURES], F.col(label).alias("label"))
+
+
+def without_fold(rows: DataFrame, fold: int | None = None) -> DataFrame:
+    """Rows of ``fold_features`` with the encodings that leave out ``fold``, or only each row's own fold."""
+    left_out = F.col("fold") if fold is None else F.lit(fold)
+    return rows.withColumns({c: F.get(f"{c}_without", left_out) for c in config.ENCODED_FEATURES}).drop(
+        *[f"{c}_without" for c in config.ENCODED_FEATURES])

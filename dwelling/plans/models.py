@@ -1,18 +1,15 @@
-"""Price models on Spark ML: point model, quantile models, calibration and bundles.
-
-Models fit ``log1p(unit_price)`` and are scored after ``expm1`` on the raw yuan/m²
-scale.
-
-* Point model: ``GBTRegressor`` (squared loss). Leaf counts map to depths
-  (31 → 5, 63 → 6, 127 → 7), rows per leaf to ``minInstancesPerNode``.
-* Quantile models: Spark offers no pinball loss, so each quantile model boosts
-  from the point model: every round fits a ``DecisionTreeRegressor`` to the pinball
-  gradient and moves each leaf by the quantile of the residuals it holds (an
-  approximate per-leaf quantile, one grouped aggregation). Rounds are
-  checkpointed to cut lineage.
+"""Price models on Spark ML: point model, interval, calibration, bundles and the runs that train them.
+
+Models fit ``log1p(unit_price)`` and are scored after ``expm1`` on the raw yuan/m² scale.
+
+* Point model: boosted forests that stop by themselves (``dwelling.plans.boosting``).
+* Interval: error quantiles learnt from out-of-fold predictions, so they show how far the model
+  misses listings that it hasn't seen.
 * Calibration: split-conformal offsets from the calibration half of the holdout.
 
-Fitted state reaches the Spark driver only as model objects and scalars.
+Every feature row is computed once per run and written. It holds an encoding for each fold left
+out, so cross-validation only picks other columns. Fitted state reaches the Spark driver only as
+model objects and scalars.
 """
 
 from __future__ import annotations
@@ -22,12 +19,11 @@ import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressor, LinearRegression
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,27 +31,12 @@ from dwelling import config
 from dwelling.functions.stats import md5_bucket, salted
 from dwelling.operators.ranking import exact_quantiles
 from dwelling.plans import features as fe
-from dwelling.session import checkpoint_dir
+from dwelling.plans.boosting import BoostedForests, BoostParams, ForestFit, ResidualQuantiles, fit_forests, fit_residual_quantiles
+from dwelling.session import materialize, work_dir
 
 NUMERIC = list(config.NUMERIC_FEATURES)
 IMPUTED = ["total_floors", "building_age", "halls_per_room", "area_sqm", "rooms", "halls", "floor_ordinal"]
-LEAVES_TO_DEPTH = {31: 5, 63: 6, 127: 7}
-
-
-@dataclass
-class BoostParams:
-    """Boosting settings; the defaults are the full production settings (600 trees)."""
-
-    num_leaves: int = 127
-    learning_rate: float = 0.05
-    min_rows_per_leaf: int = 40
-    num_trees: int = 600
-    column_share: float = 0.9
-    seed: int = 42
-
-    @property
-    def depth(self) -> int:
-        return LEAVES_TO_DEPTH.get(self.num_leaves, max(1, int(round(math.log2(self.num_leaves + 1)))))
+INTERVAL = {"low_error": 0.1, "high_error": 0.9}
 
 
 @dataclass
@@ -77,13 +58,6 @@ def with_log_label(df: DataFrame) -> DataFrame:
     return df.withColumn("log_label", F.log1p(F.col("label")))
 
 
-def _max_bins(df: DataFrame, fs: FeatureSet) -> int:
-    if not fs.categorical:
-        return 32
-    counts = df.agg(*[F.count_distinct(c).alias(c) for c in fs.categorical]).first()
-    return max(32, max(int(counts[c]) for c in fs.categorical) + 2)
-
-
 def _prep_stages(fs: FeatureSet, one_hot: bool = False) -> list:
     idx = [f"{c}__idx" for c in fs.categorical]
     imputed = [c for c in fs.numeric if c in IMPUTED]
@@ -105,21 +79,54 @@ def _cast_numeric(df: DataFrame, fs: FeatureSet) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in fs.numeric})
 
 
-def boosted_pipeline(train: DataFrame, fs: FeatureSet, params: BoostParams) -> Pipeline:
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="log_label", predictionCol="log_pred",
-        maxDepth=params.depth, maxIter=params.num_trees, stepSize=params.learning_rate,
-        minInstancesPerNode=params.min_rows_per_leaf, featureSubsetStrategy=str(params.column_share),
-        maxBins=_max_bins(train, fs), seed=params.seed, lossType="squared",
-    )
-    return Pipeline(stages=[*_prep_stages(fs), gbt])
+@dataclass
+class Preparation:
+    """Turns feature rows into vectors; fitted once per run and shared by all its models."""
 
+    stages: PipelineModel
+    feature_set: FeatureSet
 
-def fit_boosted(train: DataFrame, fs: FeatureSet = ENCODED, params: BoostParams | None = None) -> PipelineModel:
-    """Fit the point model on feature rows with ``label`` (raw unit price)."""
-    params = params or BoostParams()
-    data = with_log_label(_cast_numeric(train, fs))
-    return boosted_pipeline(data, fs, params).fit(data)
+    @classmethod
+    def fit(cls, rows: DataFrame, fs: FeatureSet = ENCODED) -> Preparation:
+        return cls(Pipeline(stages=_prep_stages(fs)).fit(_cast_numeric(rows, fs)), fs)
+
+    def transform(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """``features`` and the columns to keep; ``log_label`` where rows have a label."""
+        vectors = self.stages.transform(_cast_numeric(rows, self.feature_set))
+        return with_log_label(vectors).select(*keep, "label", "log_label", "features") if "label" in rows.columns \
+            else vectors.select(*keep, "features")
+
+    @property
+    def max_bins(self) -> int:
+        """Enough bins for every category, unknown ones included."""
+        return max(32, *(len(labels) + 2 for labels in self.stages.stages[0].labelsArray))
+
+
+def in_order(vectors: DataFrame, key: str = "hhid") -> DataFrame:
+    """Vectors written in the order of their ids, so that a refit draws the same samples."""
+    return materialize(vectors.repartition(key).sortWithinPartitions(key), "vectors")
+
+
+def validation_rows(key: str = "hhid") -> Column:
+    """A tenth of the listings, which decide when boosting stops."""
+    return md5_bucket(salted("stop", key), 10) == 0
+
+
+@dataclass
+class PointModel:
+    """The boosted point model on prepared feature rows."""
+
+    prep: Preparation
+    trees: BoostedForests
+
+    def transform(self, rows: DataFrame, *keep: str) -> DataFrame:
+        return self.trees.transform(self.prep.transform(rows, *keep))
+
+
+def fit_boosted(train: DataFrame, fs: FeatureSet = ENCODED, params: BoostParams | None = None) -> PointModel:
+    """Fit the point model on feature rows with ``hhid`` and ``label`` (raw unit price)."""
+    prep = Preparation.fit(train, fs)
+    return PointModel(prep, fit_forests(in_order(prep.transform(train, "hhid")), validation_rows(), params or BoostParams(), prep.max_bins))
 
 
 def fit_linear(train: DataFrame, fs: FeatureSet = CORE) -> PipelineModel:
@@ -130,26 +137,13 @@ def fit_linear(train: DataFrame, fs: FeatureSet = CORE) -> PipelineModel:
     return Pipeline(stages=[*_prep_stages(fs, one_hot=True), lr]).fit(data)
 
 
-def predict_raw(model: PipelineModel, df: DataFrame, fs: FeatureSet, out: str = "y_pred") -> DataFrame:
-    """Score feature rows and return raw-scale predictions in ``out``."""
-    scored = model.transform(_cast_numeric(df, fs))
-    return scored.withColumn(out, F.expm1(F.col("log_pred")))
-
+def predict_linear(model: PipelineModel, df: DataFrame, fs: FeatureSet = CORE) -> DataFrame:
+    return model.transform(_cast_numeric(df, fs)).select("hhid", F.col("label").alias("y_true"), F.expm1("log_pred").alias("y_pred"))
 
-class RawScaleMAE(Evaluator):
-    """Mean absolute error after ``expm1`` of log-scale label and prediction."""
 
-    def __init__(self, labelCol: str = "log_label", predictionCol: str = "log_pred"):
-        super().__init__()
-        self.labelCol = labelCol
-        self.predictionCol = predictionCol
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        e = F.abs(F.expm1(F.col(self.predictionCol)) - F.expm1(F.col(self.labelCol)))
-        return float(dataset.agg(F.avg(e)).first()[0])
-
-    def isLargerBetter(self) -> bool:
-        return False
+def predict_raw(model: PointModel, df: DataFrame) -> DataFrame:
+    """``hhid``, ``y_true`` and ``y_pred`` on the raw scale."""
+    return model.transform(df, "hhid").select("hhid", F.col("label").alias("y_true"), F.expm1("log_pred").alias("y_pred"))
 
 
 def metrics_row(pred: DataFrame, y: str = "y_true", p: str = "y_pred") -> DataFrame:
@@ -164,72 +158,6 @@ def metrics_row(pred: DataFrame, y: str = "y_true", p: str = "y_pred") -> DataFr
     )
 
 
-# ---------------------------------------------------------------- quantile models
-
-
-def point_max_bins(point: PipelineModel) -> int:
-    """The bin count the point model used, which covers every categorical feature."""
-    gbt = point.stages[-1]
-    return int(gbt.getOrDefault(gbt.getParam("maxBins")))
-
-
-@dataclass
-class QuantileBooster:
-    """Quantile model boosted from the point model's log prediction."""
-
-    alpha: float
-    init: float
-    trees: list = field(default_factory=list)
-    leaf_values: list = field(default_factory=list)
-
-    def transform(self, scored: DataFrame, base_col: str = "log_pred", out: str = "log_q") -> DataFrame:
-        """Add ``out`` (log scale) to rows already scored by the point model (``features``, ``base_col``)."""
-        df = scored.withColumn(out, F.col(base_col) + F.lit(self.init))
-        for i, (tree, leaves) in enumerate(zip(self.trees, self.leaf_values)):
-            leaf_col = f"__leaf{i}"
-            tree = tree.copy()
-            tree.setLeafCol(leaf_col).setPredictionCol(f"__tp{i}")
-            step = F.broadcast(leaves.withColumnRenamed("leaf", leaf_col).withColumnRenamed("step", f"__st{i}"))
-            df = tree.transform(df).join(step, leaf_col, "left").withColumn(
-                out, F.col(out) + F.coalesce(F.col(f"__st{i}"), F.lit(0.0))
-            ).drop(leaf_col, f"__tp{i}", f"__st{i}")
-        return df
-
-
-def fit_quantile_booster(scored_train: DataFrame, alpha: float, rounds: int = 3, depth: int = 4,
-                         min_rows: int = 40, accuracy: int = 10000, seed: int = 7,
-                         max_bins: int = 32) -> QuantileBooster:
-    """Boost a quantile model from the point model's predictions on training rows.
-
-    ``scored_train`` holds ``features``, ``log_label`` and ``log_pred``.
-    """
-    spark = scored_train.sparkSession
-    checkpoint_dir(spark)
-    resid = F.col("log_label") - F.col("log_pred")
-    init = float(scored_train.agg(F.percentile_approx(resid, alpha, accuracy)).first()[0])
-    cur = scored_train.select("features", "log_label", (F.col("log_pred") + F.lit(init)).alias("__f"))
-    model = QuantileBooster(alpha=alpha, init=init)
-    for i in range(rounds):
-        grad = F.when(F.col("log_label") > F.col("__f"), F.lit(alpha)).otherwise(F.lit(alpha - 1.0))
-        data = cur.withColumn("__g", grad)
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="__g", maxDepth=depth,
-                                     minInstancesPerNode=min_rows, leafCol="__leaf", seed=seed + i,
-                                     predictionCol="__gp", maxBins=max_bins).fit(data)
-        with_leaf = tree.transform(data)
-        steps = with_leaf.groupBy(F.col("__leaf").alias("leaf")).agg(
-            F.percentile_approx(F.col("log_label") - F.col("__f"), alpha, accuracy).alias("step")
-        )
-        steps = steps.checkpoint(eager=True)
-        cur = (
-            with_leaf.join(F.broadcast(steps), with_leaf["__leaf"] == steps["leaf"], "left")
-            .select("features", "log_label", (F.col("__f") + F.coalesce(F.col("step"), F.lit(0.0))).alias("__f"))
-            .checkpoint(eager=True)
-        )
-        model.trees.append(tree)
-        model.leaf_values.append(steps)
-    return model
-
-
 def clamp_quantiles(s10: Column, s50: Column, s90: Column, q_lo_adj: Column | float = 0.0,
                     q_hi_adj: Column | float = 0.0) -> tuple[Column, Column, Column]:
     """0 ≤ p10 ≤ p50 ≤ p90 after applying calibration offsets, re-clamped around p50."""
@@ -282,50 +210,38 @@ def conformal_calibrate(holdout: DataFrame, level_share: float = 0.9, salt: str
 
 @dataclass
 class ModelBundle:
-    """Point model, quantile models, lookups, feature order and calibration."""
+    """Point model, error quantiles, lookups, feature order and calibration."""
 
-    point: PipelineModel
-    q10: QuantileBooster
-    q90: QuantileBooster
+    point: PointModel
+    errors: ResidualQuantiles
     vocab: DataFrame
     encodings: DataFrame
-    feature_set: FeatureSet
     q_lo_adj: float = 0.0
     q_hi_adj: float = 0.0
     meta: dict = field(default_factory=dict)
 
-    PARTS = ("point", "q10", "q90", "vocab", "encodings", "meta.json")
+    PARTS = ("preparation", "point", "errors", "vocab", "encodings", "meta.json")
 
     def features_of(self, rows: DataFrame, key: str = "hhid") -> DataFrame:
         return fe.build_features(rows, self.vocab, self.encodings, key=key, label=None)
 
     def score(self, feats: DataFrame, key: str = "hhid") -> DataFrame:
         """Calibrated p10, p50, p90 (raw scale) for feature rows."""
-        scored = self.point.transform(_cast_numeric(feats, self.feature_set))
-        scored = self.q10.transform(scored, out="__l10")
-        scored = self.q90.transform(scored, out="__l90")
-        s = scored.select(key, F.expm1("__l10").alias("s10"), F.expm1("log_pred").alias("s50"),
-                          F.expm1("__l90").alias("s90"))
+        scored = self.errors.transform(self.point.transform(feats, key), INTERVAL)
+        s = scored.select(key, F.expm1(F.col("log_pred") + F.col("low_error")).alias("s10"), F.expm1("log_pred").alias("s50"),
+                          F.expm1(F.col("log_pred") + F.col("high_error")).alias("s90"))
         return predict_quantiles(s, self.q_lo_adj, self.q_hi_adj, key)
 
     def save(self, path: str) -> None:
-        self.point.write().save(f"{path}/point")
-        for name, qb in (("q10", self.q10), ("q90", self.q90)):
-            for i, (tree, leaves) in enumerate(zip(qb.trees, qb.leaf_values)):
-                tree.write().save(f"{path}/{name}/tree_{i}")
-                leaves.write.parquet(f"{path}/{name}/leaves_{i}")
+        spark = self.vocab.sparkSession
+        self.point.prep.stages.write().save(f"{path}/preparation")
+        self.point.trees.save(spark, f"{path}/point")
+        self.errors.save(f"{path}/errors")
         self.vocab.write.parquet(f"{path}/vocab")
         self.encodings.write.parquet(f"{path}/encodings")
-        meta = dict(self.meta)
-        meta.update({
-            "numeric": self.feature_set.numeric, "categorical": self.feature_set.categorical,
-            "q_lo_adj": self.q_lo_adj, "q_hi_adj": self.q_hi_adj,
-            "q10": {"alpha": self.q10.alpha, "init": self.q10.init, "rounds": len(self.q10.trees)},
-            "q90": {"alpha": self.q90.alpha, "init": self.q90.init, "rounds": len(self.q90.trees)},
-        })
-        spark = self.vocab.sparkSession
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(
-            f"{path}/meta.json")
+        fs = self.point.prep.feature_set
+        meta = self.meta | {"numeric": fs.numeric, "categorical": fs.categorical, "q_lo_adj": self.q_lo_adj, "q_hi_adj": self.q_hi_adj}
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/meta.json")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ModelBundle:
@@ -333,19 +249,9 @@ class ModelBundle:
         if missing:
             raise FileNotFoundError(f"model bundle at {path} lacks {', '.join(missing)}")
         meta = json.loads(spark.read.text(f"{path}/meta.json").first()[0])
-        fs = FeatureSet(meta["numeric"], meta["categorical"])
-
-        def booster(name: str) -> QuantileBooster:
-            info = meta[name]
-            qb = QuantileBooster(alpha=info["alpha"], init=info["init"])
-            for i in range(info["rounds"]):
-                qb.trees.append(DecisionTreeRegressionModel.load(f"{path}/{name}/tree_{i}"))
-                qb.leaf_values.append(spark.read.parquet(f"{path}/{name}/leaves_{i}"))
-            return qb
-
-        return cls(PipelineModel.load(f"{path}/point"), booster("q10"), booster("q90"),
-                   spark.read.parquet(f"{path}/vocab"), spark.read.parquet(f"{path}/encodings"), fs,
-                   meta["q_lo_adj"], meta["q_hi_adj"], meta)
+        prep = Preparation(PipelineModel.load(f"{path}/preparation"), FeatureSet(meta["numeric"], meta["categorical"]))
+        return cls(PointModel(prep, BoostedForests.load(spark, f"{path}/point")), ResidualQuantiles.load(spark, f"{path}/errors"),
+                   spark.read.parquet(f"{path}/vocab"), spark.read.parquet(f"{path}/encodings"), meta["q_lo_adj"], meta["q_hi_adj"], meta)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -355,70 +261,108 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def feature_importance(model: PipelineModel, fs: FeatureSet) -> DataFrame:
-    """Share of total split gain per feature, rounded to 4 decimals, largest first."""
-    gbt = model.stages[-1]
-    imp = gbt.featureImportances.toArray().tolist()
-    names = fs.numeric + fs.categorical
-    total = sum(imp) or 1.0
-    spark = SparkSession.getActiveSession()
-    rows = [(n, float(v) / total) for n, v in zip(names, imp)]
-    df = spark.createDataFrame(rows, "feature string, share double")
+def feature_importance(model: PointModel, spark: SparkSession) -> DataFrame:
+    """Share of total gain per feature, rounded to 4 decimals, largest first."""
+    rows = list(zip(model.prep.feature_set.names, model.trees.importances()))
+    total = sum(share for _, share in rows) or 1.0
+    df = spark.createDataFrame([(name, share / total) for name, share in rows], "feature string, share double")
     return df.select("feature", F.round("share", 4).alias("share")).orderBy(F.desc("share"), "feature")
 
 
 # ---------------------------------------------------------------- evaluation jobs
 
 
-def cross_validate(train: DataFrame, vocab: DataFrame, params: BoostParams, folds: int = 5,
-                   fs: FeatureSet = ENCODED, salt: str = "fold", parallelism: int = 5) -> DataFrame:
-    """K-fold CV on training rows; each fold encodes with encodings fitted without it.
+def predict_out_of_fold(rows: DataFrame, prep: Preparation, params: BoostParams, folds: int = 5, parallelism: int = 5) -> DataFrame:
+    """(hhid, fold, label, log_label, features, log_pred): every training row scored by a model fitted without its fold.
 
-    Folds are independent Spark jobs and run from a small thread pool.
+    ``rows`` comes from ``fold_features``. Folds are independent Spark jobs and run from a small thread pool.
     """
-    spark = train.sparkSession
-    enc_all = fe.cross_fold_encodings(train, folds, salt=salt).checkpoint(eager=True)
-    rows = fe.fold_of(train, folds, salt)
-
-    def one_fold(f: int) -> tuple:
-        enc = enc_all.where(F.col("fold") == f).drop("fold")
-        part_train = fe.build_training_features(train, vocab, folds, also_exclude=f,
-                                                rows=rows.where(F.col("fold") != f).drop("fold"))
-        part_valid = fe.build_features(rows.where(F.col("fold") == f), vocab, enc)
-        model = fit_boosted(part_train, fs, params)
-        pred = predict_raw(model, part_valid, fs).select(F.col("label").alias("y_true"), "y_pred")
-        m = metrics_row(pred).first()
-        return (f, int(m["n"]), float(m["mae"]), float(m["mape_pct"]), float(m["r2"]))
+    def one_fold(fold: int) -> DataFrame:
+        vectors = in_order(prep.transform(fe.without_fold(rows, fold), "hhid", "fold"))
+        trees = fit_forests(vectors.where(F.col("fold") != fold), validation_rows(), params, prep.max_bins)
+        return materialize(trees.transform(vectors.where(F.col("fold") == fold)), "out-of-fold")
 
     with ThreadPoolExecutor(max_workers=min(parallelism, folds)) as pool:
-        results = list(pool.map(one_fold, range(folds)))
-    df = spark.createDataFrame(results, "fold int, n_valid bigint, mae double, mape_pct double, r2 double")
-    summary = df.agg(
-        F.lit(None).cast("int").alias("fold"), F.round(F.avg("n_valid")).cast("bigint").alias("n_valid"), F.avg("mae").alias("mae"),
-        F.avg("mape_pct").alias("mape_pct"), F.avg("r2").alias("r2"), F.stddev_pop("mae").alias("mae_std"),
-    )
-    return df.withColumn("mae_std", F.lit(None).cast("double")).unionByName(summary)
-
-
-def grid_search(train_feats: DataFrame, base: BoostParams, folds: int = 3, fs: FeatureSet = FULL,
-                parallelism: int = 4, salt: str = "fold") -> DataFrame:
-    """3-fold CV raw-scale MAE over leaves × learning rate × rows per leaf; one row marked best."""
-    data = with_log_label(_cast_numeric(train_feats, fs)).withColumn(
-        "cv_fold", md5_bucket(salted(salt, "hhid"), folds))
-    pipe = boosted_pipeline(data, fs, base)
-    gbt = pipe.getStages()[-1]
-    combos = [(lv, lr, mr) for lv in (31, 63, 127) for lr in (0.05, 0.03) for mr in (40, 80)]
-    maps = []
-    for lv, lr, mr in combos:
-        maps.append({gbt.maxDepth: LEAVES_TO_DEPTH[lv], gbt.stepSize: lr, gbt.minInstancesPerNode: mr})
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=RawScaleMAE(), foldCol="cv_fold",
-                        numFolds=folds, parallelism=parallelism, seed=base.seed)
-    fitted = cv.fit(data)
-    scores = list(fitted.avgMetrics)
-    best = min(range(len(scores)), key=lambda i: (scores[i], i))
-    rows = [(lv, lr, mr, float(s), i == best) for i, ((lv, lr, mr), s) in enumerate(zip(combos, scores))]
+        return reduce(DataFrame.unionByName, pool.map(one_fold, range(folds)))
+
+
+def fold_metrics(scored: DataFrame) -> DataFrame:
+    """Accuracy per fold, and a row with fold NULL for the mean over folds."""
+    y, p = F.col("label"), F.expm1("log_pred")
+    per_fold = scored.groupBy("fold").agg(
+        F.count("*").alias("n_valid"), F.avg(F.abs(p - y)).alias("mae"), (F.avg(F.abs(p - y) / y) * 100).alias("mape_pct"),
+        (1 - F.sum((p - y) ** 2) / (F.var_pop(y) * F.count("*"))).alias("r2"), F.lit(None).cast("double").alias("mae_std"))
+    mean = per_fold.agg(F.lit(None).cast("int").alias("fold"), F.round(F.avg("n_valid")).cast("bigint").alias("n_valid"),
+                        *[F.avg(c).alias(c) for c in ("mae", "mape_pct", "r2")], F.stddev_pop("mae").alias("mae_std"))
+    return per_fold.unionByName(mean)
+
+
+SEARCH_GRID = [(leaves, rate, rows) for leaves in (31, 63, 127) for rate in (0.05, 0.03) for rows in (40, 80)]
+
+
+def grid_search(train_feats: DataFrame, base: BoostParams, folds: int = 3, fs: FeatureSet = FULL, parallelism: int = 8,
+                salt: str = "fold") -> DataFrame:
+    """Cross-validated raw-scale MAE of every setting, one row marked best.
+
+    Rows are prepared once. Each fit is followed on its validation fold round by round and ends at its smallest error, so every setting
+    gets as many trees as it needs.
+    """
+    prep = Preparation.fit(train_feats, fs)
+    vectors = in_order(prep.transform(train_feats, "hhid")).withColumn("fold", md5_bucket(salted(salt, "hhid"), folds))
+
+    def error(task: tuple) -> float:
+        (leaves, rate, rows), fold = task
+        params = BoostParams(**asdict(base) | {"num_leaves": leaves, "learning_rate": rate, "min_rows_per_leaf": rows})
+        fit = ForestFit(vectors, F.col("fold") == fold, params, prep.max_bins)
+        while not fit.finished:
+            fit.advance()
+        fit.result()
+        return float(min(fit.errors))
+
+    tasks = [(setting, fold) for setting in SEARCH_GRID for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        errors = list(pool.map(error, tasks))
+    means = [sum(errors[k:k + folds]) / folds for k in range(0, len(errors), folds)]
+    best = means.index(min(means))
     return train_feats.sparkSession.createDataFrame(
-        rows, "num_leaves int, learning_rate double, min_rows_per_leaf int, cv_mae double, is_best boolean")
+        [(*setting, mae, k == best) for k, (setting, mae) in enumerate(zip(SEARCH_GRID, means))],
+        "num_leaves int, learning_rate double, min_rows_per_leaf int, cv_mae double, is_best boolean")
+
+
+@dataclass
+class TrainingData:
+    """A population split into sides, with everything fitted on the training side; each part is written once."""
+
+    train: DataFrame
+    test: DataFrame
+    vocab: DataFrame
+    encodings: DataFrame
+    rows: DataFrame
+    test_features: DataFrame
+
+    @classmethod
+    def of(cls, split: DataFrame, is_test: str = "is_test", folds: int = 5) -> TrainingData:
+        split = materialize(split, "split")
+        train, test = split.where(~F.col(is_test)), split.where(is_test)
+        vocab = materialize(fe.fit_category_vocab(train), "vocabulary")
+        encodings = materialize(fe.fit_target_encoding(train), "encodings")
+        return cls(train, test, vocab, encodings, materialize(fe.fold_features(train, vocab, folds), "training-features"),
+                   materialize(fe.build_features(test, vocab, encodings), "test-features"))
+
+    @property
+    def features(self) -> DataFrame:
+        """Training rows, each encoded without its own fold."""
+        return fe.without_fold(self.rows)
+
+
+def fit_bundle(data: TrainingData, params: BoostParams, folds: int = 5) -> tuple[ModelBundle, DataFrame]:
+    """The models without calibration, and the out-of-fold predictions that the interval was learnt from."""
+    prep = Preparation.fit(data.features)
+    scored = predict_out_of_fold(data.rows, prep, params, folds)
+    vectors = in_order(prep.transform(data.features, "hhid"))
+    point = PointModel(prep, fit_forests(vectors, validation_rows(), params, prep.max_bins))
+    missed = scored.select("features", (F.col("log_label") - F.col("log_pred")).alias("error"))
+    return ModelBundle(point, fit_residual_quantiles(missed, params, prep.max_bins), data.vocab, data.encodings), scored
 
 
 @dataclass
@@ -429,79 +373,64 @@ class TrainResult:
 
 
 def train_price_model(population: DataFrame, params: BoostParams, out_dir: str, folds: int = 5,
-                      test_share: float = 0.2, quantile_rounds: int = 3,
-                      ledger_dir: str | None = None) -> TrainResult:
-    """End-to-end encoded run: split, lookups on training rows, CV, point and quantile models,
+                      test_share: float = 0.2, ledger_dir: str | None = None) -> TrainResult:
+    """End-to-end encoded run: split, lookups on training rows, cross-validation, point model and interval,
     calibration on the holdout, bundle, holdout predictions and a ledger line."""
+    from dwelling.sources.predictions import write_holdout
+
     t0 = time.time()
-    split = fe.random_split(population, test_share).checkpoint(eager=True)
-    train = split.where(~F.col("is_test"))
-    test = split.where(F.col("is_test"))
-    vocab = fe.fit_category_vocab(train).checkpoint(eager=True)
-    enc = fe.fit_target_encoding(train).checkpoint(eager=True)
-    cv = cross_validate(train, vocab, params, folds).where(F.col("fold").isNull()).first()
-    tr = fe.build_training_features(train, vocab, folds).checkpoint(eager=True)
-    te = fe.build_features(test, vocab, enc).checkpoint(eager=True)
-    point = fit_boosted(tr, ENCODED, params)
-    scored_tr = point.transform(with_log_label(_cast_numeric(tr, ENCODED)))
-    bins = point_max_bins(point)
-    q10 = fit_quantile_booster(scored_tr, 0.1, quantile_rounds, min_rows=params.min_rows_per_leaf, max_bins=bins)
-    q90 = fit_quantile_booster(scored_tr, 0.9, quantile_rounds, min_rows=params.min_rows_per_leaf, max_bins=bins)
-    bundle = ModelBundle(point, q10, q90, vocab, enc, ENCODED)
-    raw = bundle.score(te).join(te.select("hhid", F.col("label").alias("y_true")), "hhid")
-    raw = raw.select("hhid", "y_true", F.col("p50").alias("y_pred"), "p10", "p90").checkpoint(eager=True)
+    data = TrainingData.of(fe.random_split(population, test_share), folds=folds)
+    bundle, scored = fit_bundle(data, params, folds)
+    cv = fold_metrics(scored).where(F.col("fold").isNull()).first()
+    raw = bundle.score(data.test_features).join(data.test_features.select("hhid", F.col("label").alias("y_true")), "hhid")
+    raw = materialize(raw.select("hhid", "y_true", F.col("p50").alias("y_pred"), "p10", "p90"), "holdout")
     calib = conformal_calibrate(raw.select("hhid", F.col("y_true").alias("y"), F.col("y_pred").alias("p50"),
                                            F.col("p10").alias("lo"), F.col("p90").alias("hi"))).first()
     bundle.q_lo_adj = float(calib["q_lo_adj"])
     bundle.q_hi_adj = float(calib["q_hi_adj"])
     m = metrics_row(raw).first()
     metrics = {
-        "n_train": tr.count(), "n_test": te.count(),
+        "n_train": data.rows.count(), "n_test": int(m["n"]),
         "cv_mae": float(cv["mae"]), "cv_mae_std": float(cv["mae_std"]),
         "holdout_mae": float(m["mae"]), "holdout_rmse": float(m["rmse"]),
         "holdout_mape_pct": float(m["mape_pct"]), "holdout_r2": float(m["r2"]),
         "coverage_raw": float(calib["coverage_before"]), "coverage_calibrated": float(calib["coverage_after"]),
     }
-    bundle.meta = {"params": asdict(params), "metrics": metrics}
+    bundle.meta = {"params": asdict(params), "trees": bundle.point.trees.num_trees, "metrics": metrics}
     bundle.save(f"{out_dir}/bundle")
-    from dwelling.sources.predictions import write_holdout
-
     write_holdout(raw, f"{out_dir}/holdout")
     metrics["seconds"] = time.time() - t0
     if ledger_dir:
         from dwelling.sources.ledger import append_run
 
         append_run(population.sparkSession, ledger_dir, {
-            "exp_id": f"run-{int(t0)}", "model": "spark-gbt", "features": "full+te", "split": "random",
-            "n_features": len(ENCODED.names),
-            "params": {"num_leaves": params.num_leaves, "learning_rate": params.learning_rate,
-                       "min_child_samples": params.min_rows_per_leaf, "num_trees": params.num_trees},
-            **{k: v for k, v in metrics.items()}, "interval_coverage_80": metrics["coverage_calibrated"],
+            "exp_id": f"run-{int(t0)}", "model": "boosted", "features": "full+te", "split": "random",
+            "n_features": len(ENCODED.names), "params": ledger_params(params, bundle.point.trees),
+            **metrics, "interval_coverage_80": metrics["coverage_calibrated"],
         })
     return TrainResult(metrics, bundle, raw)
 
 
+def ledger_params(params: BoostParams, trees: BoostedForests) -> dict:
+    return {"num_leaves": params.num_leaves, "learning_rate": params.learning_rate, "min_child_samples": params.min_rows_per_leaf,
+            "num_trees": trees.num_trees}
+
+
 def out_of_time_evaluation(population: DataFrame, params: BoostParams, train_until: str, test_from: str,
                            excluded: tuple[str, ...], min_test: int, reference: DataFrame,
                            ledger_dir: str | None = None) -> DataFrame:
     """Fit on early listings, evaluate on late ones, compare with the latest reference run."""
     t0 = time.time()
     split = fe.time_split(population, train_until, test_from, excluded, min_test)
-    train = split.where(F.col("side") == "train")
-    test = split.where(F.col("side") == "test")
-    vocab = fe.fit_category_vocab(train)
-    enc = fe.fit_target_encoding(train)
-    tr = fe.build_training_features(train, vocab).checkpoint(eager=True)
-    te = fe.build_features(test, vocab, enc).checkpoint(eager=True)
-    model = fit_boosted(tr, ENCODED, params)
-    pred = predict_raw(model, te, ENCODED).select(F.col("label").alias("y_true"), "y_pred")
-    m = metrics_row(pred)
+    data = TrainingData.of(split.withColumn("is_test", F.col("side") == "test"))
+    model = fit_boosted(data.features, ENCODED, params)
+    m = materialize(metrics_row(predict_raw(model, data.test_features)), "metrics")
     ref = reference.select(F.col("holdout_mae").alias("reference_mae"))
     out = m.crossJoin(ref.unionByName(
-        SparkSession.getActiveSession().createDataFrame([(None,)], "reference_mae double")).agg(
+        population.sparkSession.createDataFrame([(None,)], "reference_mae double")).agg(
         F.max("reference_mae").alias("reference_mae")))
     out = out.select(
-        F.lit(tr.count()).cast("bigint").alias("n_train"), F.col("n").alias("n_test"),
+        F.lit(data.rows.count()).cast("bigint").alias("n_train"), F.col("n").alias("n_test"),
         F.col("mae").alias("holdout_mae"), F.col("mape_pct").alias("holdout_mape_pct"),
         F.col("r2").alias("holdout_r2"), "reference_mae",
         ((F.col("mae") / F.col("reference_mae") - 1) * 100.0).alias("mae_change_pct"),
@@ -511,21 +440,17 @@ def out_of_time_evaluation(population: DataFrame, params: BoostParams, train_unt
 
         r = out.first()
         append_run(population.sparkSession, ledger_dir, {
-            "exp_id": f"oot-{int(t0)}", "model": "spark-gbt", "features": "full+te", "split": "time",
+            "exp_id": f"oot-{int(t0)}", "model": "boosted", "features": "full+te", "split": "time",
             "time_train_until": train_until, "time_test_from": test_from, "n_features": len(ENCODED.names),
-            "n_train": r["n_train"], "n_test": r["n_test"], "holdout_mae": r["holdout_mae"],
+            "params": ledger_params(params, model.trees), "n_train": r["n_train"], "n_test": r["n_test"], "holdout_mae": r["holdout_mae"],
             "holdout_mape_pct": r["holdout_mape_pct"], "holdout_r2": r["holdout_r2"],
             "seconds": time.time() - t0,
         })
     return out
 
 
-
 # ---------------------------------------------------------------- table-folder jobs
 
-QUERY_PARAMS = BoostParams(num_leaves=127, learning_rate=0.1, min_rows_per_leaf=40, num_trees=20)
-SEARCH_PARAMS = BoostParams(num_leaves=63, learning_rate=0.05, min_rows_per_leaf=40, num_trees=8)
-
 
 def _population(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dwelling.sources.tables import TableSet
@@ -533,59 +458,43 @@ def _population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.modelling_population(TableSet(spark, tables_dir).listings)
 
 
-def _split_features(spark: SparkSession, tables_dir: str, fs_cols: bool = True):
-    split = fe.random_split(_population(spark, tables_dir)).checkpoint(eager=True)
-    train = split.where(~F.col("is_test"))
-    test = split.where(F.col("is_test"))
-    vocab = fe.fit_category_vocab(train)
-    enc = fe.fit_target_encoding(train)
-    return train, fe.build_training_features(train, vocab), fe.build_features(test, vocab, enc), vocab
+def _data(spark: SparkSession, tables_dir: str) -> TrainingData:
+    return TrainingData.of(fe.random_split(_population(spark, tables_dir)))
 
 
 def run_linear_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, tr, te, _ = _split_features(spark, tables_dir)
-    model = fit_linear(tr, CORE)
-    return predict_raw(model, te, CORE).select("hhid", F.col("label").alias("y_true"), "y_pred")
+    data = _data(spark, tables_dir)
+    return predict_linear(fit_linear(data.features), data.test_features)
 
 
 def run_boosted_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, tr, te, _ = _split_features(spark, tables_dir)
-    model = fit_boosted(tr, ENCODED, QUERY_PARAMS)
-    return predict_raw(model, te, ENCODED).select("hhid", F.col("label").alias("y_true"), "y_pred")
+    data = _data(spark, tables_dir)
+    return predict_raw(fit_boosted(data.features), data.test_features)
 
 
 def run_cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train, _, _, vocab = _split_features(spark, tables_dir)
-    return cross_validate(train, vocab, QUERY_PARAMS)
+    data = _data(spark, tables_dir)
+    return fold_metrics(predict_out_of_fold(data.rows, Preparation.fit(data.features), BoostParams()))
 
 
 def run_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, tr, _, _ = _split_features(spark, tables_dir)
-    return grid_search(tr, SEARCH_PARAMS)
+    return grid_search(_data(spark, tables_dir).features, BoostParams())
 
 
 def run_quantile_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, tr, te, _ = _split_features(spark, tables_dir)
-    point = fit_boosted(tr, ENCODED, QUERY_PARAMS)
-    scored = point.transform(with_log_label(_cast_numeric(tr, ENCODED)))
-    q10 = fit_quantile_booster(scored, 0.1, max_bins=point_max_bins(point))
-    q90 = fit_quantile_booster(scored, 0.9, max_bins=point_max_bins(point))
-    s = point.transform(_cast_numeric(te, ENCODED))
-    s = q90.transform(q10.transform(s, out="__l10"), out="__l90")
-    p10, p50, p90 = clamp_quantiles(F.expm1("__l10"), F.expm1("log_pred"), F.expm1("__l90"))
-    return s.select("hhid", F.col("label").alias("y_true"), p10.alias("p10"), p50.alias("p50"), p90.alias("p90"))
+    data = _data(spark, tables_dir)
+    bundle, _ = fit_bundle(data, BoostParams())
+    truth = data.test_features.select("hhid", F.col("label").alias("y_true"))
+    return truth.join(bundle.score(data.test_features), "hhid")
 
 
 def run_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, tr, _, _ = _split_features(spark, tables_dir)
-    return feature_importance(fit_boosted(tr, ENCODED, QUERY_PARAMS), ENCODED)
+    return feature_importance(fit_boosted(_data(spark, tables_dir).features), spark)
 
 
 def run_train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from dwelling.session import work_dir
-
     out = work_dir(spark, "training")
-    res = train_price_model(_population(spark, tables_dir), QUERY_PARAMS, out, ledger_dir=f"{out}/ledger")
+    res = train_price_model(_population(spark, tables_dir), BoostParams(), out, ledger_dir=f"{out}/ledger")
     cols = ["n_train", "n_test", "cv_mae", "cv_mae_std", "holdout_mae", "holdout_rmse", "holdout_mape_pct",
             "holdout_r2", "coverage_raw", "coverage_calibrated", "seconds"]
     schema = ", ".join(f"{c} {'bigint' if c.startswith('n_') else 'double'}" for c in cols)
@@ -594,23 +503,21 @@ def run_train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_out_of_time_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dwelling.plans.monitoring import latest_reference_run, parse_ledger
-    from dwelling.session import work_dir
     from dwelling.sources.tables import read_table
 
     ref = latest_reference_run(parse_ledger(read_table(spark, tables_dir, "ledger_lines")))
-    return out_of_time_evaluation(_population(spark, tables_dir), QUERY_PARAMS, "2023-09-30", "2024-01-01",
+    return out_of_time_evaluation(_population(spark, tables_dir), BoostParams(), "2023-09-30", "2024-01-01",
                                   config.TIME_EXCLUDED_DATES, 100, ref,
                                   ledger_dir=work_dir(spark, "oot-ledger"))
 
 
 def run_model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a bundle, save it, load it back and score the test rows with both."""
-    from dwelling.session import work_dir
-
     out = work_dir(spark, "bundle")
-    res = train_price_model(_population(spark, tables_dir), QUERY_PARAMS, out)
+    population = _population(spark, tables_dir)
+    res = train_price_model(population, BoostParams(), out)
     loaded = ModelBundle.load(spark, f"{out}/bundle")
-    test = fe.random_split(_population(spark, tables_dir)).where(F.col("is_test"))
+    test = fe.random_split(population).where("is_test")
     a = res.bundle.score(res.bundle.features_of(test)).select(
         "hhid", *[F.col(c).alias(f"{c}_saved") for c in ("p10", "p50", "p90")])
     b = loaded.score(loaded.features_of(test))
