@@ -1,7 +1,7 @@
 """Materialise the market reports for fast serving.
 
 The shared inputs (repaired history, latest state, price changes) are computed
-once and checkpointed to the shared folder; every report is then a small plan over
+once and written to the shared folder; every report is then a small plan over
 them. Each report is written as JSON lines with NaN written as null; a rerun
 publishes a new version of every report.
 """
@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from dwelling.plans import market
 from dwelling.plans.warehouse import latest_listings, price_change
-from dwelling.session import checkpoint_dir
+from dwelling.session import materialize
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -48,6 +48,18 @@ def report_frames(listings_all: DataFrame, listings: DataFrame, changes: DataFra
     }
 
 
+def write_reports(listings_all: DataFrame, folder: str) -> dict[str, int]:
+    """Write every report below ``folder``; returns the number of rows of each. Inputs that they share are computed once."""
+    history = materialize(listings_all, "history")
+    current = materialize(latest_listings(history), "listings")
+    changes = materialize(price_change(history), "price-changes")
+    counts = {}
+    for name, frame in report_frames(history, current, changes).items():
+        nan_to_null(frame).coalesce(1).write.option("ignoreNullFields", "false").json(f"{folder}/{name}")
+        counts[name] = history.sparkSession.read.json(f"{folder}/{name}").count()
+    return counts
+
+
 def export_reports(spark: SparkSession, listings_all: DataFrame, out_dir: str) -> DataFrame:
     """Write every report as a new published version under ``out_dir``; returns (report, n_rows).
 
@@ -56,17 +68,10 @@ def export_reports(spark: SparkSession, listings_all: DataFrame, out_dir: str) -
     """
     from dwelling.sources.versions import new_version_id, publish
 
-    checkpoint_dir(spark)
-    base = f"{out_dir}/versions/{new_version_id()}"
-    history = listings_all.checkpoint(eager=True)
-    current = latest_listings(history).checkpoint(eager=True)
-    changes = price_change(history).checkpoint(eager=True)
-    counts = []
-    for name, frame in report_frames(history, current, changes).items():
-        nan_to_null(frame).coalesce(1).write.option("ignoreNullFields", "false").json(f"{base}/{name}")
-        counts.append((name, spark.read.json(f"{base}/{name}").count()))
-    publish(spark, out_dir, base.rsplit("/", 1)[1])
-    return spark.createDataFrame(counts, "report string, n_rows bigint")
+    version = new_version_id()
+    counts = write_reports(listings_all, f"{out_dir}/versions/{version}")
+    publish(spark, out_dir, version)
+    return spark.createDataFrame(list(counts.items()), "report string, n_rows bigint")
 
 
 def run_export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
