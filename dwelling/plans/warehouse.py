@@ -19,44 +19,47 @@ from dwelling import config
 from dwelling.functions.numeric import round_half_away
 from dwelling.operators.voting import majority_vote
 from dwelling.plans.cleaning import CLEAN_COLUMNS
+from dwelling.session import materialize
 
 LISTING_COLUMNS = tuple(c for c in CLEAN_COLUMNS if c not in ("source_file", "snapshot_date", "hhid"))
 REPAIR_STAGES = ("by_bizcircle", "by_community", "other")
 
 
+def repaired_by_bizcircle(clean: DataFrame, winners: DataFrame, city: str = config.MODEL_CITY,
+                          whitelist: tuple[str, ...] = config.DISTRICT_WHITELIST) -> DataFrame:
+    """Add ``__first``, the district after the first repair: invalid ones take that of their business area (bizcircle, winner)."""
+    invalid = (F.col("city") == F.lit(city)) & ~F.coalesce(F.col("district").isin(list(whitelist)), F.lit(False))
+    return clean.join(winners.withColumnRenamed("winner", "__won"), "bizcircle", "left").withColumn(
+        "__first", F.when(invalid & F.col("__won").isNotNull(), F.col("__won")).otherwise(F.col("district"))).drop("__won")
+
+
+def repaired_by_community(rows: DataFrame, winners: DataFrame, city: str = config.MODEL_CITY,
+                          whitelist: tuple[str, ...] = config.DISTRICT_WHITELIST) -> DataFrame:
+    """The second repair, by estate (community, winner): clean rows with their final district and ``repair_stage``."""
+    in_city = F.col("city") == F.lit(city)
+    invalid = in_city & ~F.coalesce(F.col("__first").isin(list(whitelist)), F.lit(False))
+    joined = rows.join(winners.withColumnRenamed("winner", "__won"), "community", "left")
+    district = F.when(invalid, F.coalesce("__won", F.lit(config.OTHER))).otherwise(F.col("__first"))
+    stage = (F.when(invalid & F.col("__won").isNotNull(), "by_community").when(invalid, "other")
+             .when(in_city & ~F.col("__first").eqNullSafe(F.col("district")), "by_bizcircle"))
+    cols = [district.alias("district") if c == "district" else F.col(c) for c in rows.columns if c != "__first"]
+    return joined.select(*cols, stage.alias("repair_stage"))
+
+
+def valid_in(city: str, whitelist: tuple[str, ...], column: str = "district"):
+    return (F.col("city") == F.lit(city)) & F.col(column).isin(list(whitelist))
+
+
 def repair_districts_tagged(
     clean: DataFrame,
     city: str = config.MODEL_CITY,
     whitelist: tuple[str, ...] = config.DISTRICT_WHITELIST,
 ) -> DataFrame:
     """Clean rows with the repaired district and a ``repair_stage`` tag (NULL if untouched)."""
-    wl = list(whitelist)
-    in_city = F.col("city") == F.lit(city)
-    valid = in_city & F.col("district").isin(wl)
-
-    by_biz = majority_vote(clean.where(valid), "bizcircle", "district", "__d1")
-    step1 = clean.join(by_biz, "bizcircle", "left")
-    fixed1 = in_city & ~valid & F.col("__d1").isNotNull()
-    step1 = step1.withColumn("__dist1", F.when(fixed1, F.col("__d1")).otherwise(F.col("district")))
-    step1 = step1.withColumn("__stage1", F.when(fixed1, F.lit("by_bizcircle")))
-
-    valid2 = in_city & F.col("__dist1").isin(wl)
-    by_comm = majority_vote(step1.where(valid2), "community", "__dist1", "__d2")
-    step2 = step1.join(by_comm, "community", "left")
-    fixed2 = in_city & ~valid2 & F.col("__d2").isNotNull()
-    othered = in_city & ~valid2 & F.col("__d2").isNull()
-    district = (
-        F.when(fixed2, F.col("__d2"))
-        .when(othered, F.lit(config.OTHER))
-        .otherwise(F.col("__dist1"))
-    )
-    stage = F.coalesce(
-        F.col("__stage1"),
-        F.when(fixed2, F.lit("by_community")),
-        F.when(othered, F.lit("other")),
-    )
-    cols = [district.alias("district") if c == "district" else F.col(c) for c in CLEAN_COLUMNS]
-    return step2.select(*cols, stage.alias("repair_stage"))
+    clean = clean.select(*CLEAN_COLUMNS)
+    first = repaired_by_bizcircle(clean, majority_vote(clean.where(valid_in(city, whitelist)), "bizcircle", "district"), city, whitelist)
+    votes = majority_vote(first.where(valid_in(city, whitelist, "__first")), "community", "__first")
+    return repaired_by_community(first, votes, city, whitelist)
 
 
 def repair_counts(tagged: DataFrame) -> DataFrame:
@@ -139,10 +142,8 @@ def _tables(spark: SparkSession, tables_dir: str):
 
 
 def run_repair_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the repaired history as ``listings_all`` and return the repair counts."""
-    tables = _tables(spark, tables_dir)
-    tables.listings_all  # written on first use
-    return tables.repaired[1]
+    """Write the repaired history and return the repair counts, read from what was written."""
+    return repair_counts(materialize(repair_districts_tagged(_tables(spark, tables_dir).clean), "listings-all"))
 
 
 def run_latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,14 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
         f"{root.rstrip('/')}/_published")
 
 
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """All published versions, oldest first; none before the first publish."""
+    try:
+        return sorted(row.value.strip() for row in spark.read.text(f"{root.rstrip('/')}/_published").collect())
+    except AnalysisException:
+        return []
+
+
 def current_version(spark: SparkSession, root: str) -> str:
     marks = spark.read.text(f"{root.rstrip('/')}/_published")
     latest = marks.agg(F.max("value")).first()[0]
@@ -54,8 +63,20 @@ class BatchOutput:
                                    "batch_id bigint, attempt string, at bigint").coalesce(1).write.mode(
             "append").parquet(f"{self.root}/_commits")
 
-    def _chosen(self, latest_only: bool) -> list[str]:
-        commits = self.spark.read.parquet(f"{self.root}/_commits")
+    def read_new(self, done: DataFrame | None) -> tuple[DataFrame, DataFrame] | None:
+        """The rows and ids (batch_id) of committed batches that ``done`` (batch_id) doesn't list; None if there are none."""
+        try:
+            commits = self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:  # nothing arrived yet
+            return None
+        if done is not None:
+            commits = commits.join(done, "batch_id", "left_anti")
+        ids = commits.select("batch_id").distinct()
+        paths = self._chosen(latest_only=False, commits=commits)
+        return (self.spark.read.option("basePath", self.root).parquet(*paths).drop("batch", "attempt"), ids) if paths else None
+
+    def _chosen(self, latest_only: bool, commits: DataFrame | None = None) -> list[str]:
+        commits = self.spark.read.parquet(f"{self.root}/_commits") if commits is None else commits
         firsts = commits.groupBy("batch_id").agg(F.min_by("attempt", F.struct("at", "attempt")).alias("attempt"))
         if latest_only:
             firsts = firsts.orderBy(F.desc("batch_id")).limit(1)
