@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from dwelling.plans.features import base_features, encode_out_of_fold, fit_category_vocab, fit_target_encoding
+from dwelling.plans.features import base_features, fit_category_vocab, fit_target_encoding, with_fold_encodings, without_fold
 from dwelling.plans.models import clamp_quantiles
 from dwelling.plans.valuation import validate_requests
 
@@ -18,11 +18,14 @@ def test_target_encoding_example(spark):
     assert enc[("community", None)] == 30.0
 
 
-def test_vocabulary_and_rare_bucket(spark):
-    rows = [(i, "朝阳", "x", "精装") for i in range(5)] + [(9, "亦庄", "x", "精装")]
-    df = spark.createDataFrame(rows, "hhid long, district string, bizcircle string, renovation string")
-    vocab = fit_category_vocab(df, min_count=3).where(F.col("column_name") == "district").orderBy("position")
-    assert [r.value for r in vocab.collect()] == ["朝阳", "__other__"]
+def test_vocabulary_keeps_frequent_values_in_order(spark):
+    seen = {"青云": 4, "松晴": 2, "岫璟": 3, None: 5, "__other__": 1}
+    rows = [(value, "b", None) for value, n in seen.items() for _ in range(n)]
+    df = spark.createDataFrame(rows, "district string, bizcircle string, renovation string")
+    found = fit_category_vocab(df, min_count=3).where("column_name = 'district'").orderBy("position").collect()
+    assert [(r.value, r.position, r.n) for r in found] == [("岫璟", 0, 3), ("青云", 1, 4), ("__other__", 2, 8)]
+    alone = fit_category_vocab(df, min_count=3).where("column_name = 'renovation'").collect()
+    assert [(r.value, r.position, r.n) for r in alone] == [("__other__", 0, 15)]
 
 
 def test_derived_features(spark):
@@ -36,8 +39,7 @@ def test_cross_fitted_encoding_ignores_own_target(spark):
     schema = "hhid long, community string, bizcircle string, unit_price double"
     df = spark.createDataFrame(rows, schema)
     changed = spark.createDataFrame([(h, c, b, (y * 10 if h == 5 else y)) for h, c, b, y in rows], schema)
-    a = encode_out_of_fold(df, df).where("hhid = 5").first()
-    b = encode_out_of_fold(changed, changed).where("hhid = 5").first()
+    a, b = (without_fold(with_fold_encodings(x)).where("hhid = 5").first() for x in (df, changed))
     assert a.te_community == b.te_community and a.te_bizcircle == b.te_bizcircle
 
 
