@@ -299,7 +299,8 @@ def test_pipeline_stages(spark):
     import corpus_pipeline
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(
+        {name: F.lit("clash") for name in ("doc", "row", "copy", "quality", "draw")})
     for name, stage in corpus_pipeline.STAGES:
         after = stage(spark, docs, folder)
         if name != "tokens":
