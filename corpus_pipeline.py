@@ -15,10 +15,15 @@ from dwelling.session import materialize
 from dwelling.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Each document as one column, ``doc``, beside its id and text, so that columns of any name can be added."""
+    return docs.select("doc_id", "text", F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts. Null and empty texts are scored like others."""
     model = queries.quality_model(spark, sf_dir, docs)
-    return compression_quality.score_quality(docs, model, score_col="_quality").where("_quality >= 0.5").drop("_quality")
+    return compression_quality.score_quality(packed(docs), model, score_col="quality").where("quality >= 0.5").select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,10 +32,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are told apart by id and content, so different texts without an id, or with the same one, are
     documents of their own. Rows without an id stay only if no row of their group has one.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), F.xxhash64(*docs.columns).alias("all"))
-    keyed = docs.withColumn("_row", row)
-    first = simhash.simhash_groups(keyed, id_col="_row").where("_row = component_id").select("_row").distinct()
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), F.xxhash64("doc").alias("all"))
+    keyed = packed(docs).withColumn("row", row)
+    first = simhash.simhash_groups(keyed, id_col="row").where("row = component_id").select("row").distinct()
+    return keyed.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +45,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated by their source's rate, shuffled; those without an id are drawn by their text."""
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
-    return source_mixing.mix_sources(keyed, source_mixing.repetition_rates(docs), id_col="_key").drop("copy", "_key")
+    """Documents repeated by their source's rate, shuffled; those without an id are drawn by their content."""
+    rates = source_mixing.repetition_rates(docs)
+    return source_mixing.mix_sources(packed(docs).withColumn("source", F.col("doc.source")), rates).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in place of texts."""
+    """Token ids in place of texts; null and empty texts have none."""
     tokens = prefix_bpe.encode_documents(docs, queries.tokenizer_ranks())
     return tokens.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
