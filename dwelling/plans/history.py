@@ -57,6 +57,39 @@ def constant_quality_index(listings_all: DataFrame) -> DataFrame:
                         (F.exp(upto) * 100.0).alias("price_index"))
 
 
+def time_on_market(listings: DataFrame, listings_all: DataFrame) -> DataFrame:
+    """How long homes stay listed in each city and district, by the Kaplan-Meier estimate.
+
+    A listing has left once its city has a snapshot date without it after its last one. Homes still listed count for as long as they have
+    been seen. Homes on their city's first date are left out, as nobody knows since when they were listed. Rows are first counted per
+    number of days, so the windows run over at most one row per district and day.
+    """
+    by_date = Window.partitionBy("city").orderBy("snapshot_date")
+    dates = listings_all.select("city", "snapshot_date").distinct().select(
+        "city", F.col("snapshot_date").alias("last_seen"), F.lead("snapshot_date").over(by_date).alias("gone"),
+        F.min("snapshot_date").over(Window.partitionBy("city")).alias("city_first"))
+    known = F.col("first_seen") > F.col("city_first")
+    days = F.when(known, F.date_diff(F.coalesce("gone", "last_seen"), F.col("first_seen")))
+    counts = listings.join(F.broadcast(dates), ["city", "last_seen"]).groupBy("city", "district", days.alias("days")).agg(
+        F.count("*").alias("n"), F.count("gone").alias("left"))
+    longer = Window.partitionBy("city", "district").orderBy(F.desc("days"))
+    upto = Window.partitionBy("city", "district").orderBy("days")
+    staying = 1 - F.col("left") / F.sum("n").over(longer)
+    curve = counts.where("days is not null").withColumn("log", F.when(staying > 0, F.log(staying)).otherwise(-1e9))  # all of them left
+    curve = curve.withColumn("listed", F.exp(F.sum("log").over(upto))).select("city", "district", "days", "listed")
+    table = counts.join(curve, (counts["city"].eqNullSafe(curve["city"])) & counts["district"].eqNullSafe(curve["district"])
+                        & (counts["days"] == curve["days"]), "left").select(counts["*"], "listed")
+    n_known = F.coalesce(F.sum(F.when(F.col("days").isNotNull(), F.col("n"))), F.lit(0))
+
+    def listed_after(limit: int):
+        return F.when(n_known > 0, F.coalesce(F.min(F.when(F.col("days") <= limit, F.col("listed"))), F.lit(1.0))).alias(f"listed_{limit}")
+
+    return table.groupBy("city", "district").agg(
+        F.sum("n").alias("n_listings"), n_known.alias("n_known"),
+        F.coalesce(F.sum(F.when(F.col("days").isNotNull(), F.col("left"))), F.lit(0)).alias("n_left"),
+        F.min(F.when(F.col("listed") <= 0.5 + 1e-9, F.col("days"))).alias("median_days"), listed_after(90), listed_after(180))
+
+
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dwelling.sources.tables import TableSet
 
@@ -69,3 +102,10 @@ def run_listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_constant_quality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constant_quality_index(_history(spark, tables_dir))
+
+
+def run_time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dwelling.sources.tables import TableSet
+
+    tables = TableSet(spark, tables_dir)
+    return time_on_market(tables.listings, tables.listings_all)

@@ -8,6 +8,7 @@ import pytest
 
 from dwelling.plans.cleaning import clean_snapshots
 from dwelling.sources.csv_snapshots import load_csv_snapshots
+from dwelling.streaming.snapshots import stream_csv_snapshots
 
 
 def test_columns_are_matched_by_name_and_text_is_unchanged(spark, tmp_path):
@@ -32,7 +33,7 @@ def test_columns_are_matched_by_name_and_text_is_unchanged(spark, tmp_path):
 def test_unusable_folders_are_refused(spark, tmp_path):
     for name, text, why in (("empty", None, "no CSV file"), ("bj__crawl.csv", "hhid\n", "without a date"),
                             ("bj__20240301.csv", "hhid,unit_price,total_price\n1,2,3\n", "hourseSize"),
-                            ("sh__20240301.csv", "", "hourseSize")):
+                            ("sh__20240301.csv", "", "empty")):
         folder = tmp_path / f"for-{name}"
         folder.mkdir()
         if text is not None:
@@ -50,3 +51,26 @@ def test_csv_and_table_input_give_the_same_listings(spark, tmp_path, sf_tiny):
     found = clean_snapshots(load_csv_snapshots(spark, str(tmp_path)).drop("city", "snapshot_date")).drop("tax", "link")
     assert wanted.count() == found.count() > 0
     assert wanted.exceptAll(found).isEmpty()
+
+
+def test_arriving_csv_files_are_cleaned_once_and_unusable_ones_set_aside(spark, tmp_path, sf_tiny):
+    rows = spark.read.parquet(f"{sf_tiny}/snapshot_rows.parquet")
+    landing, whole = tmp_path / "landing", tmp_path / "whole"
+    landing.mkdir()
+    whole.mkdir()
+    table = rows.toPandas().sort_values(["source_file", "line_no"])
+    parts = [(name, part.drop(columns=["source_file", "line_no"])) for name, part in table.groupby("source_file")]
+    for k, (name, part) in enumerate(parts):
+        part = part[part.columns[::-1]] if k % 2 else part.assign(**{f"more{n}": "x" for n in range(70)})
+        part.to_csv(whole / name, index=False)
+    (landing / "sh__crawl__20240101__empty.csv").write_text("")
+    (landing / "undated.csv").write_text("hhid,unit_price,total_price,hourseSize\n1,2,3,4\n")
+    (landing / "bj__crawl__20240101__c.csv.tmp").write_text("not yet complete")
+    for half in (parts[1::2], parts[::2]):
+        for name, _ in half:
+            (landing / name).write_bytes((whole / name).read_bytes())
+        found, unusable = stream_csv_snapshots(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "progress"), files_per_batch=40)
+    wanted = clean_snapshots(load_csv_snapshots(spark, str(whole)))
+    assert found.count() == wanted.count() > 0 and wanted.exceptAll(found).isEmpty()
+    assert {r.source_file: r.reason for r in unusable.collect()} == {
+        "sh__crawl__20240101__empty.csv": "empty", "undated.csv": "name without a date"}

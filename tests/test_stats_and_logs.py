@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from dwelling.functions.stats import md5_is_odd
@@ -61,31 +62,34 @@ LOG = "seq long, ts string, district string, p50 double, interval_width_pct doub
 
 
 def test_prediction_stats_and_days(spark):
+    """Five valuations made up for the test: one without a time, one with its day's earlier hour logged later."""
     log = spark.createDataFrame([
-        (1, "2024-10-01T08:00:00+00:00", "a", 60000.0, 20.0),
-        (2, "2024-10-01T09:00:00+00:00", "a", 62000.0, 22.0),
-        (3, "2024-10-02 10:00:00", "b", 50000.0, None),
+        (4, "2025-03-09T23:59:59+00:00", "x", 30000.0, 10.0),
+        (5, "2025-03-09 00:10:00", "y", 30001.0, None),
+        (6, None, "y", 90000.0, 40.0),
+        (8, "2025-03-11T12:00:00+00:00", None, 40000.0, 25.0),
+        (9, "", "x", 20000.0, 25.0),
     ], LOG)
-    s = prediction_stats(log).first()
-    assert (s.n_total, s.median_p50, s.avg_width, s.last_ts) == (3, 60000.0, 21.0, "2024-10-02 10:00:00")
+    stats = prediction_stats(log).first()
+    assert (stats.n_total, stats.median_p50, stats.avg_width) == (5, 30001.0, 25.0)
     days = {r.day: (r.n, r.avg_p50, r.avg_width) for r in predictions_by_day(log).collect()}
-    assert days == {"2024-10-01": (2, 61000.0, 21.0), "2024-10-02": (1, 50000.0, None)}
-    two = spark.createDataFrame([(1, "x", "a", 10.0, None), (2, "y", "a", 20.0, None)], LOG)
-    assert prediction_stats(two).first().median_p50 == 20.0
-
-
-def test_ledger_history_and_gate(spark):
-    # made-up ledger lines for the test: a BOM, two good runs, a bad line, a run without MAE
-    lines = ["﻿{\"exp_id\": \"a\", \"holdout_mae\": 5743}", "{\"exp_id\": \"b\", \"holdout_mae\": 5769.0}",
-             "{\"exp_id\": \"c\", \"holdout_", "", "{\"exp_id\": \"d\"}"]
-    df = spark.createDataFrame([(i + 1, s) for i, s in enumerate(lines)], "line_no long, line string")
-    hist = mae_history(parse_ledger(df)).orderBy("line_no").collect()
-    assert [r.mae for r in hist] == [5743.0, 5769.0]
-    gate_rows = [(1, "r1", 6000.0), (2, "r2", 6100.0), (3, "r3", 6222.0), (4, "r4", None)]
-    h = spark.createDataFrame(gate_rows, "line_no long, exp_id string, mae double")
-    got = {r.line_no: r.passed for r in quality_gate(h).collect()}
-    assert got == {2: True, 3: True, 4: True}
-    h2 = spark.createDataFrame([(1, "x", 6000.0), (2, "y", 6300.0)], "line_no long, exp_id string, mae double")
-    assert quality_gate(h2).first().passed is False
-    h3 = spark.createDataFrame([(1, "x", 1000.0), (2, "y", 1500.0)], "line_no long, exp_id string, mae double")
-    assert quality_gate(h3, tolerance=0.5).first().passed is True
+    assert days == {"2025-03-09": (2, 30001.0, 10.0), "2025-03-11": (1, 40000.0, 25.0)}
+    even = log.where("seq in (4, 6, 8, 9)")
+    assert prediction_stats(even).first().median_p50 == 40000.0  # the upper one of the middle two
+
+
+def test_ledger_history_skips_what_is_no_run(spark):
+    """Ledger lines made up for the test."""
+    lines = ["[1, 2]", '\ufeff{"exp_id": "first", "holdout_mae": 80.5}', '{"exp_id": "no error", "seconds": 3}', "   ",
+             '{"exp_id": "second", "holdout_mae": 161}', '{"exp_id": "cut of', '{"exp_id": "null", "holdout_mae": null}']
+    ledger = parse_ledger(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string"))
+    history = mae_history(ledger).orderBy("line_no").collect()
+    assert [(r.line_no, r.exp_id, r.mae) for r in history] == [(1, "first", 80.5), (4, "second", 161.0)]
+    assert [r.change_from_first_pct for r in history] == [0.0, 100.0]
+
+
+@pytest.mark.parametrize("tolerance, passed", [(0.03, [True, False, True, True]), (0.2, [True, True, True, True]), (0.0, [True, False, True, True])])
+def test_gate_compares_with_the_run_before(spark, tolerance, passed):
+    runs = [(k, f"run {k}", mae) for k, mae in enumerate([50.0, 50.0, 55.0, 52.0, None])]
+    judged = quality_gate(spark.createDataFrame(runs, "line_no long, exp_id string, mae double"), tolerance).orderBy("line_no").collect()
+    assert [r.passed for r in judged] == passed and judged[0].line_no == 1
