@@ -15,6 +15,14 @@ from dwelling.session import materialize
 from dwelling.sources.tables import read_table
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Each document as one column, ``doc``, beside its id and text, so that columns of any name can be added."""
     return docs.select("doc_id", "text", F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
@@ -23,7 +31,8 @@ def packed(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. Null and empty texts are scored like others."""
     model = queries.quality_model(spark, sf_dir, docs)
-    return compression_quality.score_quality(packed(docs), model, score_col="quality").where("quality >= 0.5").select("doc.*")
+    score = free_name(docs, "quality")
+    return compression_quality.score_quality(docs, model, score_col=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +55,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated by their source's rate, shuffled; those without an id are drawn by their content."""
-    rates = source_mixing.repetition_rates(docs)
-    return source_mixing.mix_sources(packed(docs).withColumn("source", F.col("doc.source")), rates).select("doc.*")
+    copy = free_name(docs, "copy")
+    return source_mixing.mix_sources(docs, source_mixing.repetition_rates(docs), copy_col=copy).drop(copy)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
