@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -227,8 +229,62 @@ def test_language_scores(spark):
         assert (found[k].n_tokens, found[k].n_known, found[k].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
     per_byte = {k: found[k].score / (len(t or "") + 1) for k, t in rows}
     assert per_byte[51] < min(per_byte[k] for k in range(40))
-    model = context_tree.fit_context_tree(context_tree.count_corpus(frame), max_contexts=64)
-    assert np.allclose((10.0 ** model.log10p.astype(float)).sum(axis=1), 1, atol=1e-5)
+
+
+def plain_context_tree(training, text):
+    """log10 probability of ``text``, from counts in dictionaries and one recursion over context lengths."""
+    depth = context_tree.DEPTH
+    edge = b"\xff" * depth
+    seen = Counter()
+    for t in training:
+        padded = edge + t + b"\xff"
+        for at in range(depth, len(padded)):
+            bits = f"{padded[at]:08b}"
+            seen.update((padded[at - d:at], bits[:k + 1]) for d in range(depth + 1) for k in range(8))
+    longer = {}
+    for context, bits in seen:
+        longer.setdefault((context[1:], bits[:-1]), set()).add(context) if context else None
+
+    def estimated(context, chosen):
+        a, b = seen[context, chosen + "0"], seen[context, chosen + "1"]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weighted(context, chosen):
+        if len(context) == depth:
+            return estimated(context, chosen)
+        return np.logaddexp(estimated(context, chosen), sum(weighted(c, chosen) for c in longer.get((context, chosen), ()))) - math.log(2)
+
+    def likely(context, chosen, bit, d=0):
+        here = context[depth - d:]
+        own = (seen[here, chosen + bit] + 0.5) / (seen[here, chosen + "0"] + seen[here, chosen + "1"] + 1)
+        stop = math.exp(estimated(here, chosen) - math.log(2) - weighted(here, chosen)) if d < depth else 1
+        return stop * own + ((1 - stop) * likely(context, chosen, bit, d + 1) if d < depth else 0)
+
+    padded = edge + text + b"\xff"
+    return sum(math.log10(likely(padded[at - depth:at], f"{padded[at]:08b}"[:k], f"{padded[at]:08b}"[k]))
+               for at in range(depth, len(padded)) for k in range(8))
+
+
+@pytest.mark.parametrize("frequent", [3, 1 << 22])
+def test_byte_model_equals_a_plain_one(spark, frequent):
+    """With few frequent codes almost every byte is looked up by a join."""
+    rows = [(1, "the cat sat on the mat"), (2, "The hat, the bat"), (3, None), (4, ""), (5, "été 漢字 the"), (6, "zebra the cat"), (6, "zebra the cat")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    training = [(t or "").encode().lower() for k, t in rows if k < 5]
+    for r, t in zip(sorted(context_tree.score_documents(frame, F.col("doc_id") < 5, max_frequent_codes=frequent).collect()), [t for _, t in rows]):
+        assert math.isclose(r.score, plain_context_tree(training, (t or "").encode().lower()), rel_tol=1e-5)
+    untrained = context_tree.score_documents(frame, F.lit(None).cast("boolean"), max_frequent_codes=frequent).where("doc_id = 4").first()
+    assert math.isclose(untrained.score, -math.log10(256), rel_tol=1e-6)
+
+
+def test_groups_of_contexts_stay_whole(monkeypatch):
+    monkeypatch.setattr(context_tree, "_GROUPED", 10)
+    group = np.repeat([1, 2, 3, 4], [3, 25, 1, 8])
+    batches = [pa.RecordBatch.from_arrays([pa.array(part << 8), pa.array(part), pa.array(part)], ["code", "n", "seen"])
+               for part in np.array_split(group, 9)]
+    pieces = [set(rows[1]) for rows in context_tree._whole_groups(iter(batches))]
+    assert len(pieces) > 1 and sum(map(len, pieces)) == 4
 
 
 def test_mixing_follows_the_rates(spark):
