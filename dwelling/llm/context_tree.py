@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from dwelling.llm.batches import extended, slices, utf8
 from dwelling.session import materialize
 
-DEPTH = 6
+DEPTH = 5
 _EDGE = 255  # no UTF-8 text holds this byte; it stands before the start and for the end
 _STEP = 2 << 20  # positions that a task works on at once
 _WORDS = 300_000  # word counts that a task gathers before it sends them on
@@ -244,7 +244,7 @@ def _split(rows: DataFrame, weight: str, at_most: int) -> tuple[pd.DataFrame, Da
 
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                    max_frequent_codes: int = 1 << 22, max_frequent_words: int = 1 << 19) -> DataFrame:
+                    max_frequent_codes: int = 1 << 23, max_frequent_words: int = 1 << 19) -> DataFrame:
     """Score every text by models learnt from the rows where ``training`` is true.
 
     Returns one row per input row: the id, ``n_tokens`` (words and one end), ``n_known`` (of these, seen in
