@@ -102,7 +102,9 @@ def count_corpus(docs: DataFrame, training: Column, text_col: str = "text") -> D
                 words = Counter()
             for known in (k for k in found if texts[k]):
                 for _, codes, real in _codes(*_stream(texts[known])):
-                    new = _summed(codes[real], np.ones(real.sum(), np.int64))
+                    codes = np.sort(codes[real])
+                    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else np.zeros(0, int)
+                    new = codes[first], np.diff(np.append(first, len(codes)))
                     found[known] = _summed(*(np.concatenate(pair) for pair in zip(found[known], new)))
                 if len(found[known][0]) > _CODES:
                     yield codes_out(*found[known], known)
@@ -227,11 +229,13 @@ def _known_scores(texts: list[bytes], index: pd.Index, logs: np.ndarray) -> tupl
     total, rare, owners = np.zeros(len(texts)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for at, codes, real in _codes(stream, starts):
         found = index.get_indexer(codes)
-        owner = np.searchsorted(starts, np.arange(at, at + len(codes)), "right") - 1
-        total += np.bincount(owner, logs[found] * real, len(texts))
-        unknown = (found < 0) & real
+        first = np.searchsorted(starts, at, "right") - 1
+        inner = starts[first + 1:np.searchsorted(starts, at + len(codes))] - at
+        sums = np.add.reduceat(logs[found] * real, np.append(0, inner))
+        total[first:first + len(sums)] += sums
+        unknown = np.flatnonzero((found < 0) & real)
         rare.append(codes[unknown])
-        owners.append(owner[unknown])
+        owners.append(np.searchsorted(starts, unknown + at, "right") - 1)
     ends = np.cumsum(np.bincount(np.concatenate(owners), minlength=len(texts)))
     return total, pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(np.concatenate(rare)))
 
