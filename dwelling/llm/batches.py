@@ -1,10 +1,12 @@
-"""Reading document texts inside Arrow tasks."""
+"""Rows and texts as Arrow tasks read them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -18,6 +20,15 @@ def extended(schema: StructType, columns: str) -> StructType:
     return StructType([*schema.fields, *StructType.fromDDL(columns).fields])
 
 
+def together(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """All rows of a ``key`` in one partition, one after another, sorted by ``order``.
+
+    They are dealt by the key's hash and not by the key. Where ``rows`` is already dealt by the key, as after a union of grouped tables,
+    Spark would leave out the exchange, and adaptive execution may then split a key between partitions.
+    """
+    return rows.repartition(F.hash(key)).sortWithinPartitions(key, *order)
+
+
 def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches into slices of about ``max_bytes``, at least one row each.
 

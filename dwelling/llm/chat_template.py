@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelling.llm.batches import extended
+from dwelling.llm.batches import extended, together
 
 START, END = "<|im_start|>", "<|im_end|>"
 _CONTROL = re.compile(r"<\|im_(?:start|end)\|>")
@@ -87,7 +87,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant", max_
     """
     source = turns.select(turns[f"`{id_col}`"].alias("id"), turns[f"`{turn_col}`"].alias("turn"),
                           *(F.coalesce(turns[f"`{c}`"].cast("string"), F.lit("")).alias(n) for c, n in ((role_col, "role"), (text_col, "text"))))
-    ordered = source.repartition("id").sortWithinPartitions("id", "turn", "role", "text")
+    ordered = together(source, "id", "turn", "role", "text")
     schema = extended(source.select(F.col("id").alias(id_col)).schema, "piece int, text string, loss array<struct<start:int,end:int>>")
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 

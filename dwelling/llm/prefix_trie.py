@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwelling.llm.batches import together
 from dwelling.session import materialize
 
 _CHUNK = 20  # log2 of the sketch cells that one row of the table of counts covers
@@ -50,7 +51,7 @@ def chain_prefixes(turns: DataFrame) -> DataFrame:
         if held:
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*held, True)], names)
 
-    ordered = turns.select("conv", "turn", "digest", "words").repartition("conv").sortWithinPartitions("conv", "turn", "digest")
+    ordered = together(turns.select("conv", "turn", "digest", "words"), "conv", "turn", "digest")
     return ordered.mapInArrow(chain, "conv long, depth long, digest binary, parent binary, before long, words long, last boolean")
 
 

@@ -9,6 +9,8 @@ from hashlib import sha256
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from dwelling.llm import chat_template, periodic_runs, prefix_trie, queries
 
@@ -62,6 +64,27 @@ def test_trie_equals_plain_version(spark, max_bits):
     assert len(found) == len(set(found)) and set(map(tuple, found)) == plain_trie(conversations)
 
 
+def parted_turns(spark):
+    """Made-up turns as a union of two tables that are each dealt by conversation already."""
+    turns = spark.createDataFrame([(c, k, "user", f"text {c % 3} {k}") for c in range(300) for k in range(6)],
+                                  "conv_id long, turn long, role string, text string")
+    later = turns.withColumn("place", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn"))).where("place > 1").drop("place")
+    return later.unionByName(turns.where("turn = 0").dropDuplicates(["conv_id"]))
+
+
+def test_conversations_of_a_union_stay_whole(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")  # few rows already make partitions of different sizes
+    try:
+        root = prefix_trie.prefix_nodes(parted_turns(spark)).where("depth = 0").first()
+        formatted = chat_template.format_conversations(parted_turns(spark)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert (root.n_convs, root.n_children, root.n_leaves) == (300, 3, 3)
+    assert len(formatted) == 300 and all(row.text.count("<|im_start|>") == 6 for row in formatted)
+
+
 def test_trie_of_no_turns(spark):
     none = spark.createDataFrame([], TURNS)
     assert prefix_trie.prefix_nodes(none).count() == 0
