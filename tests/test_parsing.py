@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from dwelling.functions.parsing import with_parsed_fields
+from dwelling.plans.cleaning import clean_snapshots
 
 COLS = "hourseType string, level string, direction string, buildTime string, area string, fitment string"
 
@@ -64,3 +67,15 @@ def test_renovation(spark):
     cases = {" 精装 ": "精装", "精装修": "其他", None: "其他", "毛坯": "毛坯", "其他": "其他"}
     for text, expected in cases.items():
         assert parse(spark, fitment=text).renovation == expected, text
+
+
+def test_cleaning_compiles_to_methods_that_java_optimises(spark, sf_tiny, capsys):
+    """Java leaves methods of over 8000 bytes to its interpreter, which made cleaning several times slower."""
+    rows = spark.read.parquet(f"{sf_tiny}/snapshot_rows.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        clean_snapshots(rows).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000, sizes
