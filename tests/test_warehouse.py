@@ -85,3 +85,13 @@ def test_price_change_compares_last_two_dates(spark):
     assert [(r.hhid, r.pct_change) for r in out] == [(2, -10.0)]
     latest = {r.hhid: r for r in latest_listings(df.withColumn("link", F.lit(None).cast("string"))).collect()}
     assert latest[1].n_snapshots == 3 and latest[1].first_seen == dt.date(2024, 1, 1)
+
+
+def test_history_is_read_without_joining_every_row_again(spark):
+    rows = [("bj", "bj__1", dt.date(2024, 1, 1), 1, "泓鸿", "B1", "C1"), ("bj", "bj__1", dt.date(2024, 1, 1), 2, "bad", "B1", "C2"),
+            (None, "x__1", dt.date(2024, 1, 1), 3, "bad", "B1", None), ("bj", "bj__1", dt.date(2024, 1, 1), 4, None, None, "C2")]
+    history, counts = repair_districts(_clean(spark, rows))
+    assert {r.hhid: r.district for r in history.collect()} == {1: "泓鸿", 2: "泓鸿", 3: "bad", 4: "泓鸿"}
+    assert {r.stage: r.n_rows for r in counts.collect()} == {"by_bizcircle": 1, "by_community": 1, "other": 0}
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
